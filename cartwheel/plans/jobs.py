@@ -17,7 +17,8 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartwheel.operators import catalog, cohorts, events, quality, rfm, sessions, users
+from cartwheel.operators import (catalog, cohorts, events, measures, quality, reports, rfm,
+                                 sessions, topics, users)
 from cartwheel.operators.ranking import global_row_number
 from cartwheel.session import scratch_path
 from cartwheel.sources import tables
@@ -196,3 +197,198 @@ def cohort_churn(spark: SparkSession, root: str) -> DataFrame:
     """Churn of eligible purchaser cohorts, overall and per first-purchase month."""
     _, _, profiles = build_profiles(spark, root)
     return cohorts.cohort_churn(profiles)
+
+
+# ---------------------------------------------------------------------------
+# Wide reporting tables
+
+def build_customers(spark: SparkSession, root: str):
+    """(facts, sessions, profiles, rfm, customers_wide), the first four stored."""
+    facts, sess, profiles = build_profiles(spark, root)
+    scores = stored(spark, rfm.rfm_segments(profiles), "user-rfm")
+    return facts, sess, profiles, scores, topics.customers_wide(profiles, scores)
+
+
+def customers_wide(spark: SparkSession, root: str) -> DataFrame:
+    """Profiles with RFM scores, lifecycle stage, value bins and inclusive segment."""
+    return build_customers(spark, root)[-1].select(*topics.CUSTOMER_COLUMNS)
+
+
+def sessions_wide(spark: SparkSession, root: str) -> DataFrame:
+    """Sessions with their owner's labels and segment."""
+    _, sess, _, _, customers = build_customers(spark, root)
+    return topics.sessions_wide(sess, customers).select(*topics.SESSION_WIDE_COLUMNS)
+
+
+def _events_wide(spark: SparkSession, root: str) -> DataFrame:
+    facts, _, _, _, customers = build_customers(spark, root)
+    products = catalog.product_dimension(facts)
+    return topics.events_wide(facts, products, customers)
+
+
+def events_wide(spark: SparkSession, root: str) -> DataFrame:
+    """Facts with the product's modal attributes and the user's segment."""
+    return _events_wide(spark, root)
+
+
+# ---------------------------------------------------------------------------
+# Reports over sessions
+
+def _sessions(spark: SparkSession, root: str) -> DataFrame:
+    return sessions.sessionize(build_facts(spark, root))
+
+
+def funnel_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Headline funnel over all sessions."""
+    return reports.funnel_summary(_sessions(spark, root))
+
+
+def funnel_steps(spark: SparkSession, root: str) -> DataFrame:
+    """Sessions reaching view, cart and purchase."""
+    return reports.funnel_steps(_sessions(spark, root))
+
+
+def _labelled_sessions(spark: SparkSession, root: str) -> DataFrame:
+    sess = build_sessions(spark, build_facts(spark, root))
+    return sess.join(sessions.session_labels(sess), "session_id")
+
+
+def conversion_by_quality(spark: SparkSession, root: str) -> DataFrame:
+    """Share, conversion and step rates per session quality tier."""
+    return reports.conversion_by_quality(_labelled_sessions(spark, root))
+
+
+def conversion_by_segment(spark: SparkSession, root: str) -> DataFrame:
+    """Session conversion per inclusive RFM segment."""
+    _, sess, _, _, customers = build_customers(spark, root)
+    return reports.conversion_by_segment(topics.sessions_wide(sess, customers))
+
+
+def conversion_by_lifecycle(spark: SparkSession, root: str) -> DataFrame:
+    """Session conversion and step rates per owner lifecycle stage."""
+    _, sess, _, _, customers = build_customers(spark, root)
+    return reports.conversion_by_lifecycle(topics.sessions_wide(sess, customers))
+
+
+def conversion_by_purchase_history(spark: SparkSession, root: str) -> DataFrame:
+    """Session conversion by the user's purchases before each session."""
+    sess = build_sessions(spark, build_facts(spark, root))
+    groups = sessions.purchase_history_group(sess).select("session_id", "purchase_history_group")
+    return reports.conversion_by_purchase_history(sess.join(groups, "session_id"))
+
+
+def session_measures_by_day(spark: SparkSession, root: str) -> DataFrame:
+    """All eleven session measures per session start date."""
+    return measures.session_measures(_sessions(spark, root), ["session_start_date"])
+
+
+def rfm_averages_by_quality_tier(spark: SparkSession, root: str) -> DataFrame:
+    """Mean RFM scores of the users behind each session quality tier."""
+    facts, sess, profiles = build_profiles(spark, root)
+    labelled = sess.join(sessions.session_labels(sess), "session_id")
+    return reports.rfm_averages_by_quality_tier(labelled, rfm.rfm_segments(profiles))
+
+
+def daily_kpis(spark: SparkSession, root: str) -> DataFrame:
+    """One row per day of events, users, raw sessions, revenue and session conversion."""
+    facts = build_facts(spark, root)
+    return reports.daily_kpis(facts, sessions.sessionize(facts))
+
+
+def session_split_stats(spark: SparkSession, root: str) -> DataFrame:
+    """How often raw session ids are split, and the longest raw span."""
+    facts = build_facts(spark, root)
+    return reports.session_split_stats(facts, sessions.event_gaps(facts))
+
+
+def shared_session_ids(spark: SparkSession, root: str) -> DataFrame:
+    """Raw session ids used by several users."""
+    return reports.shared_session_ids(build_facts(spark, root))
+
+
+def revenue_conservation(spark: SparkSession, root: str) -> DataFrame:
+    """Events and revenue totalled over facts, sessions and profiles."""
+    facts, sess, profiles = build_profiles(spark, root)
+    return reports.revenue_conservation(facts, sess, profiles)
+
+
+# ---------------------------------------------------------------------------
+# Reports over customers
+
+def customer_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Headline customer figures."""
+    return reports.customer_summary(build_profiles(spark, root)[2])
+
+
+def customer_measures_by_status(spark: SparkSession, root: str) -> DataFrame:
+    """All sixteen customer measures per activity status."""
+    return measures.customer_measures(build_profiles(spark, root)[2], ["activity_status"])
+
+
+def rfm_measures_by_segment(spark: SparkSession, root: str) -> DataFrame:
+    """Scored users and mean scores per RFM segment."""
+    return measures.rfm_measures(rfm.rfm_segments(build_profiles(spark, root)[2]), ["rfm_segment"])
+
+
+def segment_value(spark: SparkSession, root: str) -> DataFrame:
+    """Customers and revenue per segment with shares of all purchasers."""
+    return reports.segment_value(build_customers(spark, root)[-1])
+
+
+def segment_churn_risk(spark: SparkSession, root: str) -> DataFrame:
+    """Churn, mean sessions and revenue per inclusive segment."""
+    return reports.segment_churn_risk(build_customers(spark, root)[-1])
+
+
+def segment_order_value(spark: SparkSession, root: str) -> DataFrame:
+    """Mean order value and churn per inclusive segment."""
+    return reports.segment_order_value(build_customers(spark, root)[-1])
+
+
+def ltv_distribution(spark: SparkSession, root: str) -> DataFrame:
+    """Users and revenue per lifetime-revenue bin."""
+    return reports.ltv_distribution(build_customers(spark, root)[-1])
+
+
+def churn_by_lifecycle(spark: SparkSession, root: str) -> DataFrame:
+    """Users, churn, purchasers and revenue per lifecycle stage."""
+    return reports.churn_by_lifecycle(build_customers(spark, root)[-1])
+
+
+# ---------------------------------------------------------------------------
+# Reports over events and products
+
+def category_performance(spark: SparkSession, root: str) -> DataFrame:
+    """Revenue, purchases and purchase rate per level-1 category."""
+    return reports.category_performance(_events_wide(spark, root))
+
+
+def category_cart_gap(spark: SparkSession, root: str) -> DataFrame:
+    """How far cart adds outrun purchases per level-1 category."""
+    return reports.category_cart_gap(_events_wide(spark, root))
+
+
+def category_browse_depth(spark: SparkSession, root: str) -> DataFrame:
+    """Views per raw session touching each level-1 category."""
+    return reports.category_browse_depth(_events_wide(spark, root))
+
+
+def category_segment_revenue(spark: SparkSession, root: str) -> DataFrame:
+    """Revenue matrix of level-1 category by inclusive RFM segment."""
+    return reports.category_segment_revenue(_events_wide(spark, root))
+
+
+def top_sellers(spark: SparkSession, root: str) -> DataFrame:
+    """The ten brands with the most purchase revenue."""
+    return reports.top_sellers(_events_wide(spark, root), "product_brand", 10)
+
+
+def event_measures_by_brand(spark: SparkSession, root: str) -> DataFrame:
+    """All thirteen event measures per product (modal) brand."""
+    return measures.event_measures(_events_wide(spark, root), ["product_brand"])
+
+
+def brand_catalog_breadth(spark: SparkSession, root: str) -> DataFrame:
+    """Products and distinct level-1 categories per brand."""
+    products = catalog.product_dimension(build_facts(spark, root))
+    return measures.product_measures(products, ["brand"])
