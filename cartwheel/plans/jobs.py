@@ -17,8 +17,8 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartwheel.operators import (catalog, cohorts, events, measures, quality, reports, rfm,
-                                 sessions, topics, users)
+from cartwheel.operators import (catalog, cohorts, events, history, measures, quality, reports,
+                                 rfm, sessions, topics, users)
 from cartwheel.operators.ranking import global_row_number
 from cartwheel.session import scratch_path
 from cartwheel.sources import tables
@@ -392,3 +392,90 @@ def brand_catalog_breadth(spark: SparkSession, root: str) -> DataFrame:
     """Products and distinct level-1 categories per brand."""
     products = catalog.product_dimension(build_facts(spark, root))
     return measures.product_measures(products, ["brand"])
+
+
+# ---------------------------------------------------------------------------
+# Histories
+
+#: Time of the weekly snapshot run the history jobs record (Sunday 01:00 UTC).
+SNAPSHOT_AT = "2020-04-19 01:00:00+00:00"
+#: Past time for the as-of lookup.
+AS_OF = "2020-02-01 00:00:00+00:00"
+
+
+def _write_history(spark: SparkSession, new_history: DataFrame, name: str) -> DataFrame:
+    path = scratch_path(spark, name)
+    new_history.write.mode("overwrite").parquet(path)
+    out = spark.read.parquet(path)
+    conflicts = history.open_version_conflicts(out).count()
+    if conflicts:
+        raise ValueError(f"{name}: {conflicts} users have more than one open version")
+    return out
+
+
+def snapshot_rfm(spark: SparkSession, root: str, at=SNAPSHOT_AT) -> DataFrame:
+    """This week's RFM scores recorded in the stored RFM history (written anew)."""
+    past = tables.read_table(spark, root, "rfm_history")
+    _, _, profiles = build_profiles(spark, root)
+    new = history.snapshot_rfm(past, rfm.rfm_segments(profiles), at)
+    return _write_history(spark, new.select(*past.columns), "snap-user-rfm")
+
+
+def snapshot_status(spark: SparkSession, root: str, at=SNAPSHOT_AT) -> DataFrame:
+    """This week's profiles recorded in the stored status history (written anew)."""
+    past = tables.read_table(spark, root, "status_history")
+    _, _, profiles = build_profiles(spark, root)
+    new = history.snapshot_status(past, profiles, at)
+    return _write_history(spark, new.select(*past.columns), "snap-user-status")
+
+
+def weekly_snapshots(spark: SparkSession, root: str, at=SNAPSHOT_AT) -> DataFrame:
+    """Rebuild profiles and RFM once, then record both histories.
+
+    Returns one row per history: versions before and after, versions opened
+    and versions closed by this run.
+    """
+    _, _, profiles = build_profiles(spark, root)
+    scores = stored(spark, rfm.rfm_segments(profiles), "user-rfm")
+    rows = []
+    for name, past, new in (
+            ("rfm", tables.read_table(spark, root, "rfm_history"), None),
+            ("status", tables.read_table(spark, root, "status_history"), None)):
+        current = scores if name == "rfm" else profiles
+        check = history.RFM_CHECK_COLUMNS if name == "rfm" else history.STATUS_CHECK_COLUMNS
+        new = _write_history(spark, history.scd2(past, current, "user_id", check, at)
+                             .select(*past.columns), f"snap-{name}")
+        at_ts = history._ts(at)
+        rows.append(new.agg(
+            F.lit(name).alias("history"),
+            past.agg(F.count(F.lit(1)).cast("long")).scalar().alias("versions_before"),
+            F.count(F.lit(1)).cast("long").alias("versions_after"),
+            F.count(F.when(F.col("valid_from") == at_ts, 1)).cast("long").alias("opened"),
+            F.count(F.when(F.col("valid_to") == at_ts, 1)).cast("long").alias("closed")))
+    return rows[0].unionByName(rows[1])
+
+
+def segment_migration(spark: SparkSession, root: str) -> DataFrame:
+    """Moves between RFM segments across consecutive stored versions."""
+    return history.segment_migration(tables.read_table(spark, root, "rfm_history"))
+
+
+def status_transitions(spark: SparkSession, root: str) -> DataFrame:
+    """Changes of activity status across the stored status history."""
+    return history.status_transitions(tables.read_table(spark, root, "status_history"))
+
+
+def segment_as_of(spark: SparkSession, root: str, t=AS_OF) -> DataFrame:
+    """Each user's RFM segment as it stood at a past time."""
+    return history.segment_as_of(tables.read_table(spark, root, "rfm_history"), t)
+
+
+def segment_trend(spark: SparkSession, root: str) -> DataFrame:
+    """Users per RFM segment at every weekly snapshot time."""
+    return history.segment_trend(tables.read_table(spark, root, "rfm_history"))
+
+
+def history_version_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Versions, users and open versions per snapshot date in both histories."""
+    return history.history_version_counts(tables.read_table(spark, root, "rfm_history"),
+                                          tables.read_table(spark, root, "status_history"))
