@@ -1,10 +1,11 @@
 """Reference SQL: what each job returns, written for DuckDB.
 
 Each ``sql/<name>.sql`` file is one SELECT over the stored tables (as views
-named after them) and over other reference relations; a first line
+named after them) and over other reference relations; a line
 ``-- needs: a, b`` names those relations.  ``reference_sql(name)`` inlines
 them as common table expressions, so the result is one self-contained
-statement.  The tests run these statements and compare them with the Spark
+statement.  A line ``-- shadow: raw_events = other`` runs the whole chain
+over the relation ``other`` in place of the stored table of that name.  The tests run these statements and compare them with the Spark
 jobs on small tables.
 """
 
@@ -26,6 +27,15 @@ def _needs(name: str) -> list[str]:
     return []
 
 
+def _shadows(name: str) -> list[tuple[str, str]]:
+    out = []
+    for line in _text(name).splitlines():
+        if line.startswith("-- shadow:"):
+            table, source = (x.strip() for x in line[len("-- shadow:"):].split("="))
+            out.append((table, source))
+    return out
+
+
 def _body(name: str) -> str:
     return "\n".join(line for line in _text(name).splitlines()
                      if not line.startswith("--")).strip().rstrip(";")
@@ -40,6 +50,7 @@ def available() -> list[str]:
 def reference_sql(name: str) -> str:
     """One DuckDB statement computing ``name`` from the stored tables."""
     order: list[str] = []
+    ctes: list[tuple[str, str]] = []
 
     def visit(n: str) -> None:
         for dep in _needs(n):
@@ -47,10 +58,17 @@ def reference_sql(name: str) -> str:
                 visit(dep)
         if n not in order:
             order.append(n)
+            ctes.append((n, _body(n)))
 
+    for table, source in _shadows(name):
+        for dep in _needs(source):
+            visit(dep)
+        # A plain CTE cannot see itself, so the shadow's own reference to
+        # the table still reads the stored table.
+        ctes.append((table, _body(source)))
     visit(name)
-    deps = order[:-1]
-    if not deps:
+    ctes = ctes[:-1]
+    if not ctes:
         return _body(name)
-    ctes = ",\n".join(f"{d} AS (\n{_body(d)}\n)" for d in deps)
-    return f"WITH {ctes}\nSELECT * FROM (\n{_body(name)}\n)"
+    text = ",\n".join(f"{n} AS (\n{body}\n)" for n, body in ctes)
+    return f"WITH {text}\nSELECT * FROM (\n{_body(name)}\n)"

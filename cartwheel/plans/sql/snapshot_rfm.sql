@@ -1,6 +1,7 @@
 -- needs: rfm_segments
 WITH cur AS (SELECT * FROM rfm_segments WHERE user_id IS NOT NULL),
-op AS (SELECT * FROM rfm_history WHERE valid_to IS NULL),
+op AS (SELECT * FROM rfm_history WHERE valid_to IS NULL
+       QUALIFY row_number() OVER (PARTITION BY user_id ORDER BY valid_from DESC, version_id DESC) = 1),
 ch AS (
   SELECT o.version_id FROM op o JOIN cur c ON o.user_id = c.user_id
   WHERE o.rfm_segment IS DISTINCT FROM c.rfm_segment OR o.rfm_score IS DISTINCT FROM c.rfm_score

@@ -1,6 +1,7 @@
 -- needs: user_profiles
 WITH cur AS (SELECT * FROM user_profiles WHERE user_id IS NOT NULL),
-op AS (SELECT * FROM status_history WHERE valid_to IS NULL),
+op AS (SELECT * FROM status_history WHERE valid_to IS NULL
+       QUALIFY row_number() OVER (PARTITION BY user_id ORDER BY valid_from DESC, version_id DESC) = 1),
 ch AS (
   SELECT o.version_id FROM op o JOIN cur c ON o.user_id = c.user_id
   WHERE o.activity_status IS DISTINCT FROM c.activity_status OR o.is_churned IS DISTINCT FROM c.is_churned
