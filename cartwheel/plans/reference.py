@@ -13,11 +13,29 @@ from __future__ import annotations
 
 from functools import lru_cache
 from importlib import resources
+from pathlib import Path
+
+_extra_dirs: list[Path] = []
+
+
+def add_sql_folder(folder) -> None:
+    """Also look for ``<name>.sql`` in ``folder`` (after the library's own)."""
+    path = Path(folder)
+    if path not in _extra_dirs:
+        _extra_dirs.append(path)
+        _text.cache_clear()
 
 
 @lru_cache(maxsize=None)
 def _text(name: str) -> str:
-    return resources.files("cartwheel.plans").joinpath("sql", f"{name}.sql").read_text()
+    own = resources.files("cartwheel.plans").joinpath("sql", f"{name}.sql")
+    if own.is_file():
+        return own.read_text()
+    for folder in _extra_dirs:
+        candidate = folder / f"{name}.sql"
+        if candidate.is_file():
+            return candidate.read_text()
+    raise KeyError(f"no reference SQL named {name}")
 
 
 def _needs(name: str) -> list[str]:

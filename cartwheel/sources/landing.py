@@ -28,7 +28,7 @@ EVENT_CSV_HEADER = ("event_time,event_type,product_id,category_id,category_code,
 EVENT_TIME_FORMAT = "yyyy-MM-dd HH:mm:ss 'UTC'"
 
 CORRUPT = "_corrupt_record"
-_READ_SCHEMA = T.StructType([*RAW_EVENT_SCHEMA.fields, T.StructField(CORRUPT, T.StringType())])
+LANDED_SCHEMA = T.StructType([*RAW_EVENT_SCHEMA.fields, T.StructField(CORRUPT, T.StringType())])
 
 
 def read_events_csv(spark: SparkSession, paths, infer: bool = False,
@@ -50,7 +50,7 @@ def read_events_csv(spark: SparkSession, paths, infer: bool = False,
     if infer:
         df = reader.option("inferSchema", True).csv(paths)
     else:
-        df = reader.schema(_READ_SCHEMA).csv(paths)
+        df = reader.schema(LANDED_SCHEMA).csv(paths)
     return df.withColumn("source_file", F.col("_metadata.file_path"))
 
 
