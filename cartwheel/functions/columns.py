@@ -161,3 +161,15 @@ def funnel_stage(purchases, carts, views) -> Column:
              .when(_col(carts) > 0, "cart")
              .when(_col(views) > 0, "view")
              .otherwise("no_activity"))
+
+
+def max_text_per_key(df, key: str, col: str, name: str | None = None):
+    """Per ``key``, the greatest non-NULL ``col`` compared as text (NULL if none).
+
+    Distinct (key, value) pairs are found first by a hash aggregation, so the
+    text comparison -- which Spark can only aggregate by sorting -- runs over
+    the pairs, never over every row.
+    """
+    from pyspark.sql import functions as F
+    pairs = df.select(key, col).distinct()
+    return pairs.groupBy(key).agg(F.max(col).alias(name or col))

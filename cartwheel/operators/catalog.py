@@ -28,9 +28,10 @@ def category_levels(df: DataFrame, code: str = "category_code", depth: int = 4)
 
 def category_codes(facts: DataFrame) -> DataFrame:
     """One code per non-NULL category id: the smallest non-NULL one seen."""
-    return (facts.where(F.col("category_id").isNotNull())
-                 .groupBy(F.col("category_id").alias("raw_category_id"))
-                 .agg(F.min("category_code").alias("category_code")))
+    pairs = (facts.where(F.col("category_id").isNotNull())
+                  .select(F.col("category_id").alias("raw_category_id"), "category_code")
+                  .distinct())
+    return pairs.groupBy("raw_category_id").agg(F.min("category_code").alias("category_code"))
 
 
 def category_dimension(facts: DataFrame) -> DataFrame:

@@ -4,11 +4,14 @@ clean_events = dedupe -> normalize -> drop events of multi-brand products
 -> drop rows without product or session.  event_facts adds type flags,
 purchase revenue and a stable event id.
 
-Shuffles: one hash exchange on the five-column event key (deduplication;
-the key spreads evenly even when one product or user is very hot), and one
-partially aggregated exchange on product_id for the brand rule, whose small
-result is joined back (broadcast by adaptive execution when small enough,
-otherwise a skew-split sort-merge join).
+Shuffles: one hash exchange of all rows on the five-column event key
+(deduplication; the key spreads evenly even when one product or user is very
+hot, and exact copies are dropped map-side first).  The brand rule must see
+deduplicated rows, but only products whose raw rows already carry two
+brands can fail it, so it deduplicates just those candidates' rows; the
+candidates come from a partially aggregated pass over (product, brand)
+pairs.  The small result is anti-joined back (broadcast by adaptive
+execution when small enough, otherwise a skew-split sort-merge join).
 """
 
 from __future__ import annotations
@@ -88,22 +91,40 @@ def multi_brand_products(events: DataFrame) -> DataFrame:
 
 
 def _bad_product_ids(events: DataFrame) -> DataFrame:
-    # Cheaper form of the rule for filtering: min != max needs no distinct step.
-    return (events.where(F.col("product_id").isNotNull())
-                  .groupBy("product_id")
-                  .agg(F.min(F.lower("brand")).alias("lo"), F.max(F.lower("brand")).alias("hi"))
-                  .where(F.col("lo") != F.col("hi"))
-                  .select("product_id"))
+    # Distinct (product, brand) pairs by hash aggregation, then a count per
+    # product: no step compares strings, so both run as hash aggregates.
+    pairs = (events.where(F.col("product_id").isNotNull())
+                   .select("product_id", F.lower("brand").alias("_brand"))
+                   .where(F.col("_brand").isNotNull())
+                   .distinct())
+    return (pairs.groupBy("product_id").agg(F.count(F.lit(1)).alias("_brands"))
+                 .where(F.col("_brands") > 1).select("product_id"))
 
 
-def drop_multi_brand_events(events: DataFrame) -> DataFrame:
+def drop_multi_brand_events(events: DataFrame, bad: DataFrame | None = None) -> DataFrame:
     """Remove every event of a product seen under several brands.
 
-    The rule looks at all rows given, including rows without a session.
+    The rule looks at all rows given, including rows without a session
+    (``bad`` may supply the offending product ids, as text, instead).
     A plain anti join: a NULL product id never matches and is kept here
     (it is dropped later as unkeyed).
     """
-    return events.join(_bad_product_ids(events), "product_id", "left_anti")
+    if bad is None:
+        bad = _bad_product_ids(events)
+    return events.join(bad, "product_id", "left_anti")
+
+
+def multi_brand_product_ids(raw: DataFrame) -> DataFrame:
+    """Ids (as text) of products with several brands among their deduplicated raw rows.
+
+    A product whose raw rows carry a single brand cannot have two after
+    deduplication, so only candidates with two or more raw brands are
+    deduplicated and checked.
+    """
+    candidates = _bad_product_ids(raw.select("product_id", "brand"))
+    suspect_rows = raw.join(candidates, "product_id", "left_semi")
+    return _bad_product_ids(dedupe_events(suspect_rows)).select(
+        F.col("product_id").cast("string").alias("product_id"))
 
 
 def drop_unkeyed_events(events: DataFrame) -> DataFrame:
@@ -114,7 +135,8 @@ def drop_unkeyed_events(events: DataFrame) -> DataFrame:
 def clean_events(raw: DataFrame) -> DataFrame:
     """Deduplicated, normalized events without unkeyed or multi-brand rows."""
     normalized = normalize_events(dedupe_events(raw))
-    return drop_unkeyed_events(drop_multi_brand_events(normalized)).select(*CLEAN_COLUMNS)
+    bad = multi_brand_product_ids(raw)
+    return drop_unkeyed_events(drop_multi_brand_events(normalized, bad)).select(*CLEAN_COLUMNS)
 
 
 def event_id(event_time="event_time", event_type="event_type", user_id="user_id",

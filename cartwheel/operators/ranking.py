@@ -11,6 +11,10 @@ positions are taken from the same data; a tiny table of running offsets
 
 ``ntile`` and ``percent_rank`` scores follow from the exact rank and the
 row count, using the SQL definitions (larger tiles first).
+
+``earlier_total`` is a running sum per key that never holds a whole key in
+one window: totals of coarse time buckets are accumulated per key, and only
+one bucket's distinct times are ordered together.
 """
 
 from __future__ import annotations
@@ -90,3 +94,26 @@ def percent_rank_score(df: DataFrame, value: str, name: str,
         score = F.when(pr < cuts[i], i + 1).otherwise(score)
     scored = ranked.select(value, score.cast("long").alias(name))
     return df.join(F.broadcast(scored), value, "left")
+
+
+def earlier_total(df: DataFrame, key: str, time_us: str, value: str, name: str,
+                  bucket_us: int = 86_400_000_000) -> DataFrame:
+    """Per distinct (key, time): the sum of ``value`` over rows of the same key
+    with a strictly earlier time (0 when none).
+
+    Rows sharing a time are summed first, so ties never count each other.
+    The per-key window runs over one row per non-empty bucket of
+    ``bucket_us`` microseconds, the within-bucket window over one bucket's
+    distinct times; a key with very many rows costs no single task more.
+    """
+    points = (df.groupBy(key, time_us).agg(F.sum(value).alias("_v"))
+                .withColumn("_b", floor_div(F.col(time_us), F.lit(bucket_us))))
+    per_bucket = points.groupBy(key, "_b").agg(F.sum("_v").alias("_bv"))
+    before = Window.partitionBy(key).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = per_bucket.select(key, "_b", F.coalesce(F.sum("_bv").over(before), F.lit(0))
+                                .alias("_before_bucket"))
+    within = Window.partitionBy(key, "_b").orderBy(time_us).rowsBetween(
+        Window.unboundedPreceding, -1)
+    local = points.withColumn("_in_bucket", F.coalesce(F.sum("_v").over(within), F.lit(0)))
+    return local.join(offsets, [key, "_b"]).select(
+        key, time_us, (F.col("_before_bucket") + F.col("_in_bucket")).cast("long").alias(name))

@@ -288,11 +288,15 @@ def session_split_stats(facts: DataFrame, gaps: DataFrame) -> DataFrame:
 
 def shared_session_ids(facts: DataFrame) -> DataFrame:
     """Raw session ids used by more than one user, with the owning (greatest) user."""
-    a = facts.groupBy("user_session").agg(
-        F.count_distinct("user_id").cast("long").alias("users"),
-        F.count(F.lit(1)).cast("long").alias("events"),
+    pairs = (facts.where(F.col("user_id").isNotNull())
+                  .groupBy("user_session", "user_id").agg(F.count(F.lit(1)).alias("_n")))
+    per_session = pairs.groupBy("user_session").agg(
+        F.count(F.lit(1)).cast("long").alias("users"),
         F.max("user_id").alias("owner_user_id"))
-    return a.where(F.col("users") > 1).select("user_session", "users", "events", "owner_user_id")
+    shared = per_session.where(F.col("users") > 1)
+    events = facts.groupBy("user_session").agg(F.count(F.lit(1)).cast("long").alias("events"))
+    return shared.join(events, "user_session").select("user_session", "users", "events",
+                                                      "owner_user_id")
 
 
 def revenue_conservation(facts: DataFrame, sessions: DataFrame, profiles: DataFrame) -> DataFrame:

@@ -1,10 +1,18 @@
 """Timeout-split sessions.
 
 A raw session id is split wherever its events are more than ``timeout``
-whole seconds apart; events sharing a timestamp never split.  Gaps, split
-flags and split ordinals come from three window expressions that share one
-hash exchange on the raw id and one sort on (raw id, time, event id); the
-sessions then aggregate with a partial (map-side) step on the built id.
+whole seconds apart; events sharing a timestamp never split.
+
+No window ever holds a whole raw session.  Time is cut into buckets one
+timeout wide: two distinct times in the same bucket are less than a timeout
+apart, so a split can only happen at the first time of a bucket, and only
+when the previous non-empty bucket ended more than a timeout earlier.  The
+per-session window therefore runs over bucket summaries (at most one row
+per timeout-wide slice of the session's span, however many events it has),
+and the within-bucket window over distinct timestamps of one bucket.  The
+gaps and ordinals are computed per distinct (session, time) and joined back
+to the events; adaptive execution splits a join partition that a very busy
+(session, second) would overload.
 """
 
 from __future__ import annotations
@@ -13,6 +21,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cartwheel.functions import columns as C
+from cartwheel.operators.ranking import earlier_total
 
 SESSION_COLUMNS = [
     "session_id", "session_start_time", "session_start_date", "user_id", "session_end_time",
@@ -22,6 +31,41 @@ SESSION_COLUMNS = [
 ]
 
 
+def split_points(facts: DataFrame, timeout: int = 3600) -> DataFrame:
+    """Per distinct (user_session, time): previous time, gap, split flag and ordinal.
+
+    Columns: user_session, _t (epoch microseconds), seconds_since_previous,
+    new_split, split_ordinal.
+    """
+    width = timeout * 1_000_000
+    times = (facts.select("user_session", F.unix_micros("event_time").alias("_t"))
+                  .where(F.col("user_session").isNotNull())
+                  .distinct()
+                  .withColumn("_b", C.floor_div(F.col("_t"), F.lit(width))))
+    # One row per non-empty bucket of a session.
+    buckets = times.groupBy("user_session", "_b").agg(F.min("_t").alias("_first"),
+                                                      F.max("_t").alias("_last"))
+    by_bucket = Window.partitionBy("user_session").orderBy("_b")
+    prev_last = F.lag("_last").over(by_bucket)
+    bucket_gap = C.floor_div(F.col("_first") - prev_last, F.lit(1_000_000))
+    flagged = buckets.select("user_session", "_b", prev_last.alias("_prev_last"),
+                             F.when(bucket_gap > timeout, 1).otherwise(0).alias("_split"))
+    ordinals = flagged.select(
+        "user_session", "_b", "_prev_last",
+        F.sum("_split").over(by_bucket.rowsBetween(Window.unboundedPreceding,
+                                                   Window.currentRow)).alias("split_ordinal"))
+    in_bucket = Window.partitionBy("user_session", "_b").orderBy("_t")
+    local = times.withColumn("_local_prev", F.lag("_t").over(in_bucket))
+    points = local.join(ordinals, ["user_session", "_b"])
+    prev = F.coalesce(F.col("_local_prev"), F.col("_prev_last"))
+    gap = C.floor_div(F.col("_t") - prev, F.lit(1_000_000))
+    return points.select(
+        "user_session", "_t",
+        gap.alias("seconds_since_previous"),
+        F.when(gap > timeout, 1).otherwise(0).cast("long").alias("new_split"),
+        F.col("split_ordinal").cast("long").alias("split_ordinal"))
+
+
 def event_gaps(facts: DataFrame, timeout: int = 3600) -> DataFrame:
     """Per event: seconds since the previous distinct time of its raw session,
     the 0/1 split flag, the split ordinal and the built session id.
@@ -29,40 +73,22 @@ def event_gaps(facts: DataFrame, timeout: int = 3600) -> DataFrame:
     Keeps all fact columns and adds ``seconds_since_previous``,
     ``new_split``, ``split_ordinal`` and ``session_id``.
     """
-    t = F.unix_micros("event_time")
-    by_session = Window.partitionBy("user_session")
-    # Rows in (time, event_id) order: the first row of each timestamp carries
-    # that timestamp's split, so counting flagged first rows counts distinct
-    # split times even when events tie.
-    in_order = by_session.orderBy(t, "event_id")
-    earlier_times = by_session.orderBy(t).rangeBetween(Window.unboundedPreceding, -1)
-    running = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-
-    with_prev = facts.withColumns({
-        "_t": t,
-        "_first_at_time": F.coalesce(F.lag(t).over(in_order) != t, F.lit(True)),
-        "_prev": F.max(t).over(earlier_times),
-    })
-    gap = C.floor_div(F.col("_t") - F.col("_prev"), F.lit(1_000_000))
-    with_gap = with_prev.withColumns({
-        "seconds_since_previous": gap,
-        "new_split": F.when(gap > timeout, 1).otherwise(0).cast("long"),
-    })
-    ordinal = F.sum(F.when(F.col("_first_at_time"), F.col("new_split")).otherwise(0)).over(running)
-    out = with_gap.withColumn("split_ordinal", ordinal.cast("long"))
-    return (out.withColumn(
-                "session_id",
-                F.when(F.col("split_ordinal") == 0, F.col("user_session"))
-                 .otherwise(F.concat(F.col("user_session"), F.lit("_timeout_"),
-                                     F.col("split_ordinal").cast("string"))))
-               .drop("_t", "_first_at_time", "_prev"))
+    points = split_points(facts, timeout)
+    out = (facts.withColumn("_t", F.unix_micros("event_time"))
+                .join(points, ["user_session", "_t"], "left")
+                .drop("_t"))
+    return out.withColumn(
+        "session_id",
+        F.when(F.col("split_ordinal") == 0, F.col("user_session"))
+         .otherwise(F.concat(F.col("user_session"), F.lit("_timeout_"),
+                             F.col("split_ordinal").cast("string"))))
 
 
 def session_totals(gapped: DataFrame) -> DataFrame:
     """One row per built session id with counts, revenue, length and stage."""
+    owner = C.max_text_per_key(gapped, "session_id", "user_id")
     agg = gapped.groupBy("session_id").agg(
         F.min("event_time").alias("session_start_time"),
-        F.max("user_id").alias("user_id"),
         F.max("event_time").alias("session_end_time"),
         F.count(F.lit(1)).alias("event_count"),
         F.count_distinct("product_id").alias("unique_product_count"),
@@ -70,7 +96,7 @@ def session_totals(gapped: DataFrame) -> DataFrame:
         F.sum("is_purchase").alias("purchase_count"),
         F.sum("is_view").alias("view_count"),
         C.money_sum("revenue").alias("total_revenue"),
-    )
+    ).join(owner, "session_id", "left")
     return agg.select(
         "session_id", "session_start_time",
         F.to_date("session_start_time").alias("session_start_date"),
@@ -104,15 +130,16 @@ def session_labels(sessions: DataFrame) -> DataFrame:
 def purchase_history_group(sessions: DataFrame) -> DataFrame:
     """Purchases the user made in sessions that started strictly earlier.
 
-    A running sum per user over a range frame that stops before the current
-    start time, so sessions starting at the same instant do not count each
-    other.  Sessions without a user have 0.
+    Sessions starting at the same instant do not count each other; sessions
+    without a user have 0.  The running totals come from
+    ``ranking.earlier_total`` (day buckets), so a user with a huge number
+    of sessions is never ordered in one task.
     """
-    start = F.unix_micros("session_start_time")
-    w = (Window.partitionBy("user_id").orderBy(start)
-               .rangeBetween(Window.unboundedPreceding, -1))
-    prior = F.when(F.col("user_id").isNull(), F.lit(0)).otherwise(
-        F.coalesce(F.sum("purchase_count").over(w), F.lit(0))).cast("long")
-    out = sessions.select("session_id", "user_id", "session_start_time",
-                          prior.alias("prior_purchases"))
+    starts = sessions.select("session_id", "user_id", "session_start_time", "purchase_count",
+                             F.unix_micros("session_start_time").alias("_start"))
+    owned = starts.where(F.col("user_id").isNotNull())
+    prior = earlier_total(owned, "user_id", "_start", "purchase_count", "prior_purchases")
+    out = starts.join(prior, ["user_id", "_start"], "left").select(
+        "session_id", "user_id", "session_start_time",
+        F.coalesce(F.col("prior_purchases"), F.lit(0)).cast("long").alias("prior_purchases"))
     return out.withColumn("purchase_history_group", C.purchase_history_label("prior_purchases"))
