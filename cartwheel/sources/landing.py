@@ -59,8 +59,13 @@ def good_rows(loaded: DataFrame) -> DataFrame:
 
 
 def bad_rows(loaded: DataFrame) -> DataFrame:
+    """Malformed lines: the file, the verbatim line, and the fields that did parse.
+
+    The parsed fields are kept alongside (Spark's CSV source refuses a query
+    that reads the corrupt-record column alone).
+    """
     return loaded.where(F.col(CORRUPT).isNotNull()).select(
-        "source_file", F.col(CORRUPT).alias("line"))
+        "source_file", F.col(CORRUPT).alias("line"), *RAW_EVENT_COLUMNS)
 
 
 # ---------------------------------------------------------------------------
