@@ -74,11 +74,12 @@ def replace_table(df: DataFrame, path: str) -> None:
 
 
 def _by_day_ranges(df: DataFrame, day_col: str, cluster_cols) -> DataFrame:
-    # Range partitioning on (day, cluster keys) keeps each task to a narrow
-    # band of days -- few files per folder -- while a busy day is still split
-    # over several tasks instead of landing in one.
+    # A rebalance on the day column: rows of one day go to the same tasks, so
+    # each folder gets few files, while adaptive execution splits a busy day
+    # over several tasks and packs quiet days together.  Unlike range
+    # partitioning it needs no sampling pass over the (recomputed) input.
     keys = [day_col, *(cluster_cols or [])]
-    return df.repartitionByRange(*keys).sortWithinPartitions(*keys)
+    return df.hint("rebalance", day_col).sortWithinPartitions(*keys)
 
 
 def write_partitioned(df: DataFrame, path: str, day_col: str,
