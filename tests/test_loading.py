@@ -172,3 +172,28 @@ def test_file_audit_flags_the_repeated_file(spark, folder):
         assert audit[name].duplicate_of == name.replace("-retry", "")
     for r in audit.values():
         assert r.loaded_rows + r.rejected_rows == r.data_lines
+
+
+def test_clean_state_retracts_a_product_that_turns_multi_brand(spark):
+    state = tempfile.mkdtemp(prefix="clean-state-")
+    from cartwheel.sources.tables import RAW_EVENT_SCHEMA
+    import datetime as dt
+    t0 = dt.datetime(2020, 4, 1, tzinfo=dt.timezone.utc)
+
+    def row(minutes, product, brand, session="s", price=1.0):
+        return (t0 + dt.timedelta(minutes=minutes), "view", product, 9, "a.b", brand, price, 1,
+                session)
+
+    seed = spark.createDataFrame([row(0, 1, "Acme"), row(1, 2, "zed"), row(2, 1, "ACME")],
+                                 RAW_EVENT_SCHEMA)
+    stream_tables.seed_clean_state(spark, seed, state)
+    assert stream_tables.clean_events_view(spark, state).count() == 3
+    # A later load: product 1 gains a second brand on a row without a session,
+    # product 2 gets a repeat of an existing event at a lower price.
+    later = spark.createDataFrame([row(60 * 24 * 3, 1, "other", session=None),
+                                   row(1, 2, "zed", price=0.5)], RAW_EVENT_SCHEMA)
+    stream_tables.merge_clean_batch(spark, later, state, 0)
+    view = stream_tables.clean_events_view(spark, state)
+    expected = events.clean_events(seed.unionByName(later))
+    assert sorted(map(tuple, view.collect()), key=str) == sorted(map(tuple, expected.collect()), key=str)
+    assert [r.price for r in view.collect()] == [0.5]
