@@ -338,3 +338,93 @@ def rfm_averages_by_quality_tier(labelled_sessions: DataFrame, rfm: DataFrame) -
                       F.coalesce(F.col("scored_users"), F.lit(0)).cast("long").alias("scored_users"),
                       "avg_recency_score", "avg_frequency_score", "avg_monetary_score",
                       "avg_rfm_score")
+
+
+# ---------------------------------------------------------------------------
+# The same event reports over per-(product, user) totals (see
+# ``topics.product_user_wide``): identical results, with the joins done on
+# pre-aggregated rows.
+
+def _cents_to_money(c: str):
+    return (F.sum(c) / 100.0)
+
+
+def category_performance_totals(wide: DataFrame, category: str | None = None) -> DataFrame:
+    df = wide if category is None else wide.where(F.col("product_category_lvl_1") == category)
+    a = df.groupBy("product_category_lvl_1").agg(
+        F.sum("events").cast("long").alias("events"),
+        _cents_to_money("revenue_cents").alias("sum_revenue"),
+        F.sum("purchases").cast("long").alias("purchase_count"))
+    return a.select("product_category_lvl_1", "events", "sum_revenue", "purchase_count",
+                    ratio("purchase_count", "events").alias("purchase_rate"))
+
+
+def category_cart_gap_totals(wide: DataFrame) -> DataFrame:
+    a = wide.groupBy("product_category_lvl_1").agg(
+        F.sum("events").alias("_n"), F.sum("carts").alias("_c"), F.sum("purchases").alias("_p"))
+    cart, buy = ratio("_c", "_n"), ratio("_p", "_n")
+    return a.select("product_category_lvl_1", cart.alias("cart_add_rate"),
+                    buy.alias("purchase_rate"), (cart - buy).alias("cart_gap"),
+                    (F.lit(1.0) - ratio(buy, cart)).alias("abandoned_share"))
+
+
+def category_browse_depth_sessions(session_wide: DataFrame) -> DataFrame:
+    """Views per distinct raw session, from per-(product, session) view counts."""
+    a = session_wide.groupBy("product_category_lvl_1").agg(
+        F.sum("views").cast("long").alias("view_count"),
+        F.count_distinct("user_session").cast("long").alias("unique_sessions"))
+    return a.select("product_category_lvl_1", "view_count", "unique_sessions",
+                    ratio("view_count", "unique_sessions").alias("views_per_session"))
+
+
+def category_segment_revenue_totals(wide: DataFrame) -> DataFrame:
+    cats = wide.select("product_category_lvl_1").distinct()
+    pivot = (wide.where(F.col("rfm_segment_inclusive").isNotNull())
+                 .groupBy("product_category_lvl_1")
+                 .pivot("rfm_segment_inclusive", SEGMENT_MATRIX_LABELS)
+                 .agg(_cents_to_money("revenue_cents")))
+    out = cats.join(pivot, cats["product_category_lvl_1"].eqNullSafe(pivot["product_category_lvl_1"]),
+                    "left").drop(pivot["product_category_lvl_1"])
+    return out.select("product_category_lvl_1",
+                      *[F.col(f"`{lab}`").alias(segment_column(lab)) for lab in SEGMENT_MATRIX_LABELS])
+
+
+def top_sellers_totals(wide: DataFrame, by: str = "product_brand", k: int = 10) -> DataFrame:
+    a = (wide.where(F.col(by).isNotNull())
+             .groupBy(by).agg(
+                 _cents_to_money("revenue_cents").alias("sum_revenue"),
+                 F.sum("purchases").cast("long").alias("purchase_count"),
+                 F.sum("events").cast("long").alias("events"),
+                 F.count_distinct("user_id").cast("long").alias("unique_users"))
+             .where(F.col("sum_revenue").isNotNull() & (F.col("sum_revenue") != 0)))
+    top = a.orderBy(F.col("sum_revenue").desc(), F.col(by).asc()).limit(k)
+    ranked = top.withColumn("rank", F.row_number().over(
+        Window.orderBy(F.col("sum_revenue").desc(), F.col(by).asc())).cast("long"))
+    return ranked.select("rank", by, "sum_revenue", "purchase_count", "events", "unique_users",
+                         ratio("purchase_count", "events").alias("purchase_rate"))
+
+
+def event_measures_totals(wide: DataFrame, session_wide: DataFrame, by: str) -> DataFrame:
+    """The thirteen event measures per ``by`` from per-(product, user) totals and
+    per-(product, session) rows (for distinct raw sessions)."""
+    a = wide.groupBy(by).agg(
+        F.sum("events").cast("long").alias("events"),
+        F.sum("revenue_cents").alias("_rev"), F.sum("revenue_n").alias("_rev_n"),
+        F.sum("price_cents").alias("_price"), F.sum("price_n").alias("_price_n"),
+        F.sum("purchases").cast("long").alias("purchase_count"),
+        F.sum("carts").cast("long").alias("cart_add_count"),
+        F.sum("views").cast("long").alias("view_count"),
+        F.count_distinct("user_id").cast("long").alias("unique_users"),
+        F.count_distinct("product_id").cast("long").alias("unique_products"))
+    s = session_wide.groupBy(by).agg(
+        F.count_distinct("user_session").cast("long").alias("unique_sessions"))
+    j = a.join(s, a[by].eqNullSafe(s[by]), "left").drop(s[by])
+    return j.select(
+        by, "events", (F.col("_rev") / 100.0).alias("sum_revenue"),
+        ratio(F.col("_rev") / 100.0, "_rev_n").alias("avg_revenue_per_event"),
+        ratio(F.col("_price") / 100.0, "_price_n").alias("avg_price"),
+        "purchase_count", "cart_add_count", "view_count", "unique_users", "unique_products",
+        F.coalesce(F.col("unique_sessions"), F.lit(0)).cast("long").alias("unique_sessions"),
+        ratio("purchase_count", "events").alias("purchase_rate"),
+        ratio("cart_add_count", "events").alias("cart_add_rate"),
+        ratio("view_count", "unique_sessions").alias("avg_events_per_session"))

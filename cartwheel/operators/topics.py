@@ -76,3 +76,50 @@ def events_wide(facts: DataFrame, products: DataFrame, customers: DataFrame) ->
     return (base.join(prod, "product_id", "left")
                 .join(owner, "user_id", "left")
                 .select(*EVENT_WIDE_COLUMNS))
+
+
+def _labels(products: DataFrame, customers: DataFrame):
+    prod = products.select("product_id", F.col("brand").alias("product_brand"),
+                           F.col("category_lvl_1").alias("product_category_lvl_1"))
+    owner = customers.select("user_id", F.col("activity_status").alias("user_activity_status"),
+                             "rfm_segment_inclusive")
+    return prod, owner
+
+
+def product_user_totals(facts: DataFrame) -> DataFrame:
+    """Facts summed per (product, user): counts, type counts and money in cents.
+
+    A partial (map-side) aggregation: a user's repeated views of a product
+    collapse before any shuffle, and a hot product or user is combined in
+    every task before it meets in one.
+    """
+    return facts.groupBy("product_id", "user_id").agg(
+        F.count(F.lit(1)).alias("events"),
+        F.sum("is_purchase").alias("purchases"),
+        F.sum("is_cart_add").alias("carts"),
+        F.sum("is_view").alias("views"),
+        F.sum(C.cents("revenue")).alias("revenue_cents"),
+        F.count("revenue").alias("revenue_n"),
+        F.sum(C.cents("price")).alias("price_cents"),
+        F.count("price").alias("price_n"),
+    )
+
+
+def product_user_wide(facts: DataFrame, products: DataFrame, customers: DataFrame) -> DataFrame:
+    """``product_user_totals`` with the product's modal brand and level-1 category
+    and the user's status and inclusive segment.
+
+    Aggregating before joining means the joins move one row per (product,
+    user) instead of one per event; reports sum the totals.
+    """
+    prod, owner = _labels(products, customers)
+    return (product_user_totals(facts).join(prod, "product_id", "left")
+                                      .join(owner, "user_id", "left"))
+
+
+def product_session_wide(facts: DataFrame, products: DataFrame) -> DataFrame:
+    """Views per (product, raw session) with the product's brand and category."""
+    prod = products.select("product_id", F.col("brand").alias("product_brand"),
+                           F.col("category_lvl_1").alias("product_category_lvl_1"))
+    per_session = facts.groupBy("product_id", "user_session").agg(F.sum("is_view").alias("views"))
+    return per_session.join(prod, "product_id", "left")

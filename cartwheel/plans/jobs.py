@@ -359,34 +359,44 @@ def churn_by_lifecycle(spark: SparkSession, root: str) -> DataFrame:
 # ---------------------------------------------------------------------------
 # Reports over events and products
 
+def _product_user_wide(spark: SparkSession, root: str):
+    facts, _, _, _, customers = build_customers(spark, root)
+    products = catalog.product_dimension(facts)
+    return topics.product_user_wide(facts, products, customers), facts, products
+
+
 def category_performance(spark: SparkSession, root: str) -> DataFrame:
     """Revenue, purchases and purchase rate per level-1 category."""
-    return reports.category_performance(_events_wide(spark, root))
+    return reports.category_performance_totals(_product_user_wide(spark, root)[0])
 
 
 def category_cart_gap(spark: SparkSession, root: str) -> DataFrame:
     """How far cart adds outrun purchases per level-1 category."""
-    return reports.category_cart_gap(_events_wide(spark, root))
+    return reports.category_cart_gap_totals(_product_user_wide(spark, root)[0])
 
 
 def category_browse_depth(spark: SparkSession, root: str) -> DataFrame:
     """Views per raw session touching each level-1 category."""
-    return reports.category_browse_depth(_events_wide(spark, root))
+    facts = build_facts(spark, root)
+    products = catalog.product_dimension(facts)
+    return reports.category_browse_depth_sessions(topics.product_session_wide(facts, products))
 
 
 def category_segment_revenue(spark: SparkSession, root: str) -> DataFrame:
     """Revenue matrix of level-1 category by inclusive RFM segment."""
-    return reports.category_segment_revenue(_events_wide(spark, root))
+    return reports.category_segment_revenue_totals(_product_user_wide(spark, root)[0])
 
 
 def top_sellers(spark: SparkSession, root: str) -> DataFrame:
     """The ten brands with the most purchase revenue."""
-    return reports.top_sellers(_events_wide(spark, root), "product_brand", 10)
+    return reports.top_sellers_totals(_product_user_wide(spark, root)[0], "product_brand", 10)
 
 
 def event_measures_by_brand(spark: SparkSession, root: str) -> DataFrame:
     """All thirteen event measures per product (modal) brand."""
-    return measures.event_measures(_events_wide(spark, root), ["product_brand"])
+    wide, facts, products = _product_user_wide(spark, root)
+    return reports.event_measures_totals(wide, topics.product_session_wide(facts, products),
+                                         "product_brand")
 
 
 def brand_catalog_breadth(spark: SparkSession, root: str) -> DataFrame:
