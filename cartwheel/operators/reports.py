@@ -428,3 +428,24 @@ def event_measures_totals(wide: DataFrame, session_wide: DataFrame, by: str) ->
         ratio("purchase_count", "events").alias("purchase_rate"),
         ratio("cart_add_count", "events").alias("cart_add_rate"),
         ratio("view_count", "unique_sessions").alias("avg_events_per_session"))
+
+
+def conversion_by_segment_owners(owner_wide: DataFrame) -> DataFrame:
+    """``conversion_by_segment`` from per-owner session totals."""
+    a = owner_wide.groupBy("rfm_segment_inclusive").agg(
+        F.sum("sessions").cast("long").alias("sessions"), F.sum("converting").alias("_conv"),
+        F.count("user_id").cast("long").alias("users"))
+    return a.select("rfm_segment_inclusive", "sessions",
+                    ratio("_conv", "sessions").alias("conversion_rate"), "users")
+
+
+def conversion_by_lifecycle_owners(owner_wide: DataFrame) -> DataFrame:
+    """``conversion_by_lifecycle`` from per-owner session totals."""
+    a = owner_wide.groupBy("user_lifecycle_stage").agg(
+        F.sum("sessions").cast("long").alias("sessions"), F.sum("converting").alias("_conv"),
+        F.sum("reached_view").alias("_v"), F.sum("reached_cart").alias("_c"),
+        F.sum("reached_purchase").alias("_p"))
+    return a.select("user_lifecycle_stage", "sessions",
+                    ratio("_conv", "sessions").alias("conversion_rate"),
+                    ratio("_c", "_v").alias("view_to_cart_rate"),
+                    ratio("_p", "_c").alias("cart_to_purchase_rate"))

@@ -123,3 +123,24 @@ def product_session_wide(facts: DataFrame, products: DataFrame) -> DataFrame:
                            F.col("category_lvl_1").alias("product_category_lvl_1"))
     per_session = facts.groupBy("product_id", "user_session").agg(F.sum("is_view").alias("views"))
     return per_session.join(prod, "product_id", "left")
+
+
+def user_session_totals(sessions: DataFrame) -> DataFrame:
+    """Sessions summed per owner: counts, converting sessions and funnel reach."""
+    return sessions.groupBy("user_id").agg(
+        F.count(F.lit(1)).alias("sessions"),
+        F.sum(F.when(F.col("purchase_count") > 0, 1).otherwise(0)).alias("converting"),
+        F.sum("reached_view").alias("reached_view"),
+        F.sum("reached_cart").alias("reached_cart"),
+        F.sum("reached_purchase").alias("reached_purchase"),
+    )
+
+
+def user_session_wide(sessions: DataFrame, customers: DataFrame) -> DataFrame:
+    """``user_session_totals`` with the owner's lifecycle stage and inclusive segment.
+
+    One row per owner instead of one per session goes through the join.
+    """
+    owner = customers.select("user_id", F.col("lifecycle_stage").alias("user_lifecycle_stage"),
+                             "rfm_segment_inclusive")
+    return user_session_totals(sessions).join(owner, "user_id", "left")

@@ -262,13 +262,13 @@ def conversion_by_quality(spark: SparkSession, root: str) -> DataFrame:
 def conversion_by_segment(spark: SparkSession, root: str) -> DataFrame:
     """Session conversion per inclusive RFM segment."""
     _, sess, _, _, customers = build_customers(spark, root)
-    return reports.conversion_by_segment(topics.sessions_wide(sess, customers))
+    return reports.conversion_by_segment_owners(topics.user_session_wide(sess, customers))
 
 
 def conversion_by_lifecycle(spark: SparkSession, root: str) -> DataFrame:
     """Session conversion and step rates per owner lifecycle stage."""
     _, sess, _, _, customers = build_customers(spark, root)
-    return reports.conversion_by_lifecycle(topics.sessions_wide(sess, customers))
+    return reports.conversion_by_lifecycle_owners(topics.user_session_wide(sess, customers))
 
 
 def conversion_by_purchase_history(spark: SparkSession, root: str) -> DataFrame:
