@@ -673,22 +673,32 @@ def upsert_products(spark: SparkSession, root: str) -> DataFrame:
 def file_by_file_refresh(spark: SparkSession, root: str) -> DataFrame:
     """Replay landed files one load at a time into the raw log and the facts.
 
-    Each load appends one file's well-formed rows to the raw log, then
-    refreshes the facts from the stored mark on with the whole log so far.
-    The loads are sequential by nature -- each one's mark depends on the
-    previous result -- so the driver steps through the file names; every
-    step is itself a distributed job.
+    Each load appends one file's well-formed rows to the raw log and then
+    replaces the stored fact days from the stored mark on with the clean
+    events of the whole log so far.  The loads are sequential by nature --
+    each one's mark depends on the previous result -- so the driver steps
+    through the file names, and every step is a distributed job.  A step
+    costs the size of its file plus the days it rewrites: the log is kept
+    as a deduplicated, day-partitioned state with per-day brand pairs, so
+    the clean events from the mark on are read from the recent day folders
+    only, while the brand rule still sees every day.
     """
+    from cartwheel.streaming import tables as state_tables
     raw = raw_events(spark, root)
-    log_path = scratch_path(spark, "raw-log")
+    log_path, state = scratch_path(spark, "raw-log"), scratch_path(spark, "clean-state")
     raw.write.mode("overwrite").parquet(log_path)
+    state_tables.seed_clean_state(spark, raw, state)
     facts_path = _facts_at(spark, raw, "fct-events")
     rows = landing.loaded_lines(_landed_lines(spark, root))
     # One name per landed file, in name order.
     names = [r[0] for r in rows.select("file_name").distinct().orderBy("file_name").collect()]
-    for name in names:
-        tables.append_events(rows.where(F.col("file_name") == name), log_path)
-        refresh_event_facts(spark, spark.read.parquet(log_path), facts_path)
+    for step, name in enumerate(names):
+        batch = rows.where(F.col("file_name") == name).select(*tables.RAW_EVENT_COLUMNS)
+        tables.append_events(batch, log_path)
+        state_tables.merge_clean_batch(spark, batch, state, step)
+        mark = incremental.high_water_mark(spark.read.parquet(facts_path), "event_date")
+        clean = state_tables.clean_events_view(spark, state, since=mark)
+        tables.overwrite_days(events.event_facts(clean), facts_path, "event_date", ["event_time"])
     return spark.read.parquet(facts_path).select(*events.FACT_COLUMNS)
 
 

@@ -197,3 +197,25 @@ def test_clean_state_retracts_a_product_that_turns_multi_brand(spark):
     expected = events.clean_events(seed.unionByName(later))
     assert sorted(map(tuple, view.collect()), key=str) == sorted(map(tuple, expected.collect()), key=str)
     assert [r.price for r in view.collect()] == [0.5]
+
+
+def test_file_by_file_replay_matches_a_literal_replay(spark):
+    """Brute force: after each file, clean the whole log and rewrite days from the mark."""
+    root = str(data_dir() / "sf0.001")
+    raw = tables.read_raw_events(spark, root)
+    rows = landing.loaded_lines(tables.read_table(spark, root, "event_files")).cache()
+    names = sorted(r[0] for r in rows.select("file_name").distinct().collect())
+    stored = {r.event_id: r.event_date for r in
+              events.event_facts(events.clean_events(raw)).select("event_id", "event_date").collect()}
+    log = raw
+    for name in names:
+        log = log.unionByName(rows.where(F.col("file_name") == name).select(*tables.RAW_EVENT_COLUMNS))
+        log = spark.createDataFrame(log.collect(), raw.schema)  # cut the growing plan
+        mark = max(stored.values())
+        fresh = {r.event_id: r.event_date for r in
+                 events.event_facts(events.clean_events(log)).where(F.col("event_date") >= mark)
+                 .select("event_id", "event_date").collect()}
+        stored = {k: d for k, d in stored.items() if d < mark}
+        stored.update(fresh)
+    ours = {r.event_id for r in jobs.file_by_file_refresh(spark, root).select("event_id").collect()}
+    assert ours == set(stored)
