@@ -65,6 +65,11 @@ def null_as(c, sentinel: str = "_null_") -> Column:
     return F.coalesce(_col(c).cast("string"), F.lit(sentinel))
 
 
+def utc_date(c) -> Column:
+    """The UTC calendar day of a timestamp, whatever the session time zone."""
+    return F.date_from_unix_date(floor_div(F.unix_micros(_col(c)), F.lit(86_400_000_000)).cast("int"))
+
+
 def whole_seconds_between(later, earlier) -> Column:
     """Elapsed whole seconds from ``earlier`` to ``later`` (timestamps)."""
     return F.floor((F.unix_micros(_col(later)) - F.unix_micros(_col(earlier))) / 1_000_000).cast("long")
@@ -170,6 +175,5 @@ def max_text_per_key(df, key: str, col: str, name: str | None = None):
     text comparison -- which Spark can only aggregate by sorting -- runs over
     the pairs, never over every row.
     """
-    from pyspark.sql import functions as F
     pairs = df.select(key, col).distinct()
     return pairs.groupBy(key).agg(F.max(col).alias(name or col))

@@ -19,7 +19,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cartwheel.functions.columns import null_as
+from cartwheel.functions.columns import null_as, utc_date
 
 #: The columns that identify one event; NULLs compare equal.
 EVENT_KEY = ["event_time", "event_type", "product_id", "user_id", "user_session"]
@@ -66,7 +66,7 @@ def normalize_events(events: DataFrame) -> DataFrame:
         "price",
         F.col("user_id").cast("string").alias("user_id"),
         "user_session",
-        F.to_date("event_time").alias("event_date"),
+        utc_date("event_time").alias("event_date"),
     )
 
 

@@ -99,7 +99,7 @@ def session_totals(gapped: DataFrame) -> DataFrame:
     ).join(owner, "session_id", "left")
     return agg.select(
         "session_id", "session_start_time",
-        F.to_date("session_start_time").alias("session_start_date"),
+        C.utc_date("session_start_time").alias("session_start_date"),
         "user_id", "session_end_time",
         F.col("event_count").cast("long"), F.col("unique_product_count").cast("long"),
         F.col("cart_additions").cast("long"), F.col("purchase_count").cast("long"),

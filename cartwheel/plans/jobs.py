@@ -18,6 +18,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cartwheel.functions import columns as C
 from cartwheel.operators import (approx, catalog, cohorts, events, history, incremental,
                                  measures, quality, reports, rfm, sessions, topics, users)
 from cartwheel.operators.ranking import global_row_number
@@ -587,9 +588,9 @@ def landed_rows(spark: SparkSession, root: str) -> DataFrame:
 
 def late_arrivals(spark: SparkSession, root: str) -> DataFrame:
     """Landed rows dated before the raw log's latest day, per file and day."""
-    mark = raw_events(spark, root).agg(F.max(F.to_date("event_time"))).scalar()
+    mark = raw_events(spark, root).agg(F.max(C.utc_date("event_time"))).scalar()
     rows = landing.loaded_lines(_landed_lines(spark, root)).withColumn(
-        "event_date", F.to_date("event_time"))
+        "event_date", C.utc_date("event_time"))
     late = rows.where(F.col("event_date") < mark)
     return (late.groupBy("file_name", "event_date")
                 .agg(F.count(F.lit(1)).cast("long").alias("late_rows"))
