@@ -15,7 +15,7 @@ Two entry points share one set of rules:
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -203,3 +203,40 @@ def file_load_audit(lines: DataFrame) -> DataFrame:
         *[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c)
           for c in ("data_lines", "loaded_rows", "rejected_rows")],
         "min_event_time", "max_event_time", "duplicate_of")
+
+
+# ---------------------------------------------------------------------------
+# Landed files as numbered lines
+
+def number_lines(raw_lines: DataFrame) -> DataFrame:
+    """Give every line of a text read its 1-based number within its file.
+
+    ``raw_lines`` has ``value``, ``_file`` (the file path), ``_block`` (the
+    byte offset where the read split starts) and ``_row`` (a monotonically
+    increasing id taken right at the scan).  Within a split the lines keep
+    their order; splits of one file are ordered by their offsets; so a
+    line's number is the count of lines in earlier splits of its file plus
+    its place in its own split.  Only one row per split is aggregated and
+    ordered, never a whole file.  The input must be read once (persisted or
+    checkpointed) so both uses see the same ids.
+    """
+    splits = raw_lines.groupBy("_file", "_block").agg(
+        F.min("_row").alias("_first"), F.count(F.lit(1)).alias("_n"))
+    earlier = Window.partitionBy("_file").orderBy("_block").rowsBetween(
+        Window.unboundedPreceding, -1)
+    offsets = splits.select("_file", "_block", "_first",
+                            F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before"))
+    return (raw_lines.join(offsets, ["_file", "_block"])
+                     .select(F.col("_file").alias("file_name"),
+                             (F.col("_before") + F.col("_row") - F.col("_first") + 1)
+                             .cast("long").alias("line_no"),
+                             F.col("value").alias("line")))
+
+
+def read_text_lines(spark: SparkSession, paths, recursive: bool = True) -> DataFrame:
+    """Landed files as raw text lines tagged for ``number_lines`` (not yet numbered)."""
+    reader = spark.read.option("recursiveFileLookup", recursive)
+    text = reader.text(paths) if isinstance(paths, str) else reader.text(*paths)
+    return text.select("value", F.col("_metadata.file_path").alias("_file"),
+                       F.col("_metadata.file_block_start").alias("_block"),
+                       F.monotonically_increasing_id().alias("_row"))

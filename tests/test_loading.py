@@ -219,3 +219,27 @@ def test_file_by_file_replay_matches_a_literal_replay(spark):
         stored.update(fresh)
     ours = {r.event_id for r in jobs.file_by_file_refresh(spark, root).select("event_id").collect()}
     assert ours == set(stored)
+
+
+def test_line_numbers_survive_split_files(spark):
+    folder = tempfile.mkdtemp(prefix="landing-")
+    lines = [HEADER] + [GOOD[i % 3] if i % 7 else list(BAD)[i % 5] for i in range(1, 200)] + [""]
+    _write_files(folder, {"dt=1/big.csv": lines, "dt=1/small.csv": [HEADER, GOOD[0]]})
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "700")  # many splits per file
+    try:
+        numbered = landing.number_lines(landing.read_text_lines(spark, folder).checkpoint())
+        got = {(r.file_name.rsplit("/", 1)[-1], r.line_no): r.line for r in numbered.collect()}
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    expected = {("big.csv", i + 1): line for i, line in enumerate(lines)}
+    expected.update({("small.csv", 1): HEADER, ("small.csv", 2): GOOD[0]})
+    assert got == expected
+
+
+def test_batch_load_quarantines_with_line_numbers(spark):
+    folder, raw, quarantine = (tempfile.mkdtemp(prefix=p) for p in ("landing-", "raw-", "q-"))
+    _write_files(folder, {"a.csv": [HEADER, GOOD[0], *BAD, GOOD[1]]})
+    ingest.load_event_files(spark, folder, raw, quarantine)
+    assert ingest.read_raw_log(spark, raw).count() == 2
+    bad = {r.line_no: r.reason for r in spark.read.parquet(quarantine).collect()}
+    assert bad == {i + 3: reason for i, reason in enumerate(BAD.values())}
