@@ -178,8 +178,9 @@ def user_profiles(spark: SparkSession, root: str) -> DataFrame:
     sess = build_sessions(spark, facts)
     profiles = users.user_profiles(facts, sess)
     path = scratch_path(spark, "dim-users")
-    # First load of a fresh table: the merge of an empty target is the batch.
-    tables.write_clustered(profiles, path, ["user_id"])
+    # A fresh stored table: merging into an empty target keeps every profile.
+    target = spark.createDataFrame([], profiles.schema)
+    tables.write_clustered(incremental.upsert(target, profiles, "user_id"), path, ["user_id"])
     out = spark.read.parquet(path).select(*users.PROFILE_COLUMNS)
     _report_checks("user_profiles", quality.user_profile_checks(out))
     return out
