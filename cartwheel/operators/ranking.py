@@ -99,7 +99,8 @@ def percent_rank_score(df: DataFrame, value: str, name: str,
 def earlier_total(df: DataFrame, key: str, time_us: str, value: str, name: str,
                   bucket_us: int = 86_400_000_000) -> DataFrame:
     """Per distinct (key, time): the sum of ``value`` over rows of the same key
-    with a strictly earlier time (0 when none).
+    with a strictly earlier time (0 when none).  ``time_us`` may be any
+    integer order column; ``bucket_us`` is the bucket width in its units.
 
     Rows sharing a time are summed first, so ties never count each other.
     The per-key window runs over one row per non-empty bucket of

@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from cartwheel.operators.ranking import earlier_total
 from cartwheel.sources.tables import RAW_EVENT_COLUMNS, RAW_EVENT_SCHEMA
 
 #: The header line every landed file starts with.
@@ -137,17 +138,17 @@ def _content_fingerprints(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(ranked non-empty lines, per-file fingerprints).
 
     A fingerprint is the line count and two order-sensitive sums of hashes.
-
     A line's position is its rank among the file's non-empty lines: its
-    number minus the empty lines before it.  Only the (few) empty line
-    numbers of a file are gathered, never the file itself.
+    number minus the empty lines before it, a running count taken per block
+    of line numbers (``ranking.earlier_total``) so no file is ordered whole.
     """
-    empties = (lines.where(F.col("line") == "").groupBy("file_name")
-                    .agg(F.collect_list("line_no").alias("_empty")))
-    body = lines.where(F.col("line") != "").join(empties, "file_name", "left")
-    rank = F.col("line_no") - F.coalesce(
-        F.size(F.filter(F.col("_empty"), lambda e: e < F.col("line_no"))), F.lit(0))
-    ranked = body.select("file_name", "line", rank.alias("_pos"))
+    marks = lines.select("file_name", "line_no",
+                         F.when(F.col("line") == "", 1).otherwise(0).alias("_empty"))
+    before = earlier_total(marks, "file_name", "line_no", "_empty", "_empties_before",
+                           bucket_us=1_000_000)
+    body = lines.where(F.col("line") != "").join(before, ["file_name", "line_no"])
+    ranked = body.select("file_name", "line",
+                         (F.col("line_no") - F.col("_empties_before")).alias("_pos"))
     return ranked, ranked.groupBy("file_name").agg(
         F.count(F.lit(1)).alias("_lines"),
         F.sum(F.pmod(F.xxhash64("_pos", "line"), F.lit(2147483647))).alias("_h1"),
