@@ -136,8 +136,10 @@ def sessionize(spark: SparkSession, root: str) -> DataFrame:
     path = scratch_path(spark, "fct-sessions")
     tables.write_partitioned(sess, path, "session_start_date", ["user_id", "session_start_time"])
     out = spark.read.parquet(path).select(*sessions.SESSION_COLUMNS)
-    profiles = users.user_profiles(facts, out)
-    _report_checks("sessionize", quality.session_checks(out, profiles))
+    # Profiles exist exactly for the user ids of the facts, so the known-user
+    # test needs only those ids, not the profiles themselves.
+    known_users = facts.select("user_id").distinct()
+    _report_checks("sessionize", quality.session_checks(out, known_users))
     return out
 
 
