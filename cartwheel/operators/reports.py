@@ -449,3 +449,30 @@ def conversion_by_lifecycle_owners(owner_wide: DataFrame) -> DataFrame:
                     ratio("_conv", "sessions").alias("conversion_rate"),
                     ratio("_c", "_v").alias("view_to_cart_rate"),
                     ratio("_p", "_c").alias("cart_to_purchase_rate"))
+
+
+def category_session_funnel(facts: DataFrame, products: DataFrame) -> DataFrame:
+    """Per level-1 category (the product's modal one): raw sessions that viewed,
+    added to cart and bought one of its products, with the step rates.
+
+    Facts are reduced to one row per (product, raw session) before the
+    product join, and to one row per (category, session) before counting.
+    """
+    per_product = facts.groupBy("product_id", "user_session").agg(
+        F.max("is_view").alias("_v"), F.max("is_cart_add").alias("_c"),
+        F.max("is_purchase").alias("_p"))
+    prod = products.select("product_id",
+                           F.col("category_lvl_1").alias("product_category_lvl_1"))
+    per_category = (per_product.join(prod, "product_id", "left")
+                               .groupBy("product_category_lvl_1", "user_session")
+                               .agg(F.max("_v").alias("_v"), F.max("_c").alias("_c"),
+                                    F.max("_p").alias("_p")))
+    a = per_category.groupBy("product_category_lvl_1").agg(
+        F.count(F.lit(1)).cast("long").alias("sessions"),
+        F.sum("_v").cast("long").alias("viewing_sessions"),
+        F.sum("_c").cast("long").alias("carting_sessions"),
+        F.sum("_p").cast("long").alias("buying_sessions"))
+    return a.select("product_category_lvl_1", "sessions", "viewing_sessions", "carting_sessions",
+                    "buying_sessions",
+                    ratio("carting_sessions", "viewing_sessions").alias("view_to_cart_rate"),
+                    ratio("buying_sessions", "carting_sessions").alias("cart_to_purchase_rate"))

@@ -722,3 +722,9 @@ def refresh_tables(spark: SparkSession, root: str, full: bool = False) -> DataFr
         refresh_all(spark, raw, root, warehouse, full=True)
         raw = raw.unionByName(landed_rows(spark, root))
     return refresh_all(spark, raw, root, warehouse, full=full)
+
+
+def category_session_funnel(spark: SparkSession, root: str) -> DataFrame:
+    """Raw sessions viewing, carting and buying per level-1 category, with step rates."""
+    facts = build_facts(spark, root)
+    return reports.category_session_funnel(facts, catalog.product_dimension(facts))
