@@ -162,6 +162,11 @@ def flag_events(events: DataFrame) -> DataFrame:
     })
 
 
+def event_keys(events: DataFrame) -> DataFrame:
+    """Add the stable ``event_id`` (see ``event_id``)."""
+    return events.withColumn("event_id", event_id())
+
+
 def event_facts(clean: DataFrame) -> DataFrame:
     """The event fact table from clean events (no shuffle)."""
-    return flag_events(clean).withColumn("event_id", event_id()).select(*FACT_COLUMNS)
+    return event_keys(flag_events(clean)).select(*FACT_COLUMNS)

@@ -77,7 +77,12 @@ def event_gaps(facts: DataFrame, timeout: int = 3600) -> DataFrame:
     out = (facts.withColumn("_t", F.unix_micros("event_time"))
                 .join(points, ["user_session", "_t"], "left")
                 .drop("_t"))
-    return out.withColumn(
+    return split_session_ids(out)
+
+
+def split_session_ids(events: DataFrame) -> DataFrame:
+    """``session_id``: the raw id for split 0, else ``<raw id>_timeout_<n>``."""
+    return events.withColumn(
         "session_id",
         F.when(F.col("split_ordinal") == 0, F.col("user_session"))
          .otherwise(F.concat(F.col("user_session"), F.lit("_timeout_"),
