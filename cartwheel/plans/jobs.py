@@ -178,7 +178,8 @@ def user_profiles(spark: SparkSession, root: str) -> DataFrame:
     """Profiles merged into a stored user table by user_id, checked, and reread."""
     facts = build_facts(spark, root)
     sess = build_sessions(spark, facts)
-    profiles = users.user_profiles(facts, sess)
+    # Stored first, so the clustered write's sampling pass rereads it cheaply.
+    profiles = stored(spark, users.user_profiles(facts, sess), "user-profiles")
     path = scratch_path(spark, "dim-users")
     # A fresh stored table: merging into an empty target keeps every profile.
     target = spark.createDataFrame([], profiles.schema)
