@@ -39,6 +39,7 @@ def stored(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
 
 
 def raw_events(spark: SparkSession, root: str) -> DataFrame:
+    """The raw event log stored below ``root``."""
     return tables.read_raw_events(spark, root)
 
 
@@ -49,6 +50,7 @@ def build_facts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def build_sessions(spark: SparkSession, facts: DataFrame) -> DataFrame:
+    """Sessions over the facts, stored once and reread."""
     return stored(spark, sessions.sessionize(facts), "sessions")
 
 
