@@ -91,8 +91,12 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data, edge - edge[0]
 
 
-def find_words(texts: pa.Array, member: np.ndarray = NOT_SPACE, hashed: bool = True) -> Words:
-    """Split texts into the longest runs of ``member`` bytes; words never span two texts."""
+def find_words(texts: pa.Array, member: np.ndarray = NOT_SPACE, hashed: bool = True,
+               fold: bool = True) -> Words:
+    """Split texts into the longest runs of ``member`` bytes; words never span two texts.
+
+    With ``fold``, words that differ only in the case of A-Z have the same hash.
+    """
     data, edge = text_bytes(texts)
     inside = np.zeros(len(data) + 2, bool)
     inside[1:-1] = member[data]
@@ -106,13 +110,14 @@ def find_words(texts: pa.Array, member: np.ndarray = NOT_SPACE, hashed: bool = T
     first = np.searchsorted(start, edge)
     values = np.zeros(len(start), np.uint64)
     if hashed and len(start):
+        byte = _FOLDED_VALUES if fold else _BYTE_VALUES
         # hashes in pieces, so that helper arrays stay small beside the texts
         pieces = np.searchsorted(start, np.arange(0, len(data), 1 << 20))
         pieces = np.unique(np.append(pieces, len(start)))
         for a, b in zip(pieces[:-1], pieces[1:], strict=True):
             low, high = start[a], end[b - 1]
             total = np.zeros(high - low + 1, np.uint64)
-            np.cumsum(_FOLDED_VALUES[data[low:high]] * _power("up", high - low), out=total[1:])
+            np.cumsum(byte[data[low:high]] * _power("up", high - low), out=total[1:])
             values[a:b] = ((total[end[a:b] - low] - total[start[a:b] - low])
                            * _power("down", high - low)[start[a:b] - low])
         values = mix(values + (end - start).astype(np.uint64))
