@@ -12,9 +12,11 @@ from cartwheel.llm.tables import read_table, stored
 Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
 
 STAGES: list[tuple[str, Stage]] = [
+    ("known languages", jobs.keep_known_languages),
     ("near duplicates", jobs.keep_one_of_each_group),
     ("benchmark decontamination", jobs.drop_contaminated),
     ("secrets", jobs.mask_secrets),
+    ("source mix", jobs.mix_sources),
 ]
 
 
