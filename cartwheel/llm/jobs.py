@@ -7,11 +7,31 @@ the operator of the same subject from whole tables and whole texts.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-
-from cartwheel.llm import language, mixing, ngram_join, quality_classifier, quality_rules, secrets, suffix_search, toxicity
+from pyspark.sql import functions as F
+
+from cartwheel.llm import (
+    language,
+    language_model,
+    mixing,
+    ngram_join,
+    quality_classifier,
+    quality_rules,
+    secrets,
+    suffix_search,
+    toxicity,
+    warc,
+)
 from cartwheel.llm.tables import held_out, read_table
 
 
+def document_probabilities(spark: SparkSession, root: str) -> DataFrame:
+    """Log probability of each document under a model of six sevenths of them."""
+    docs = read_table(spark, root, "documents").withColumn("learn", ~held_out("doc_id", 7, 2))
+    scored, total = language_model.score_texts(docs, "learn")
+    return scored.select("doc_id", (~F.col("learned")).alias("held_out"), "n_tokens", "n_known",
+                         F.lit(total).cast("long").alias("train_tokens"), "base_score", "score")
+
+
 def near_duplicate_documents(spark: SparkSession, root: str) -> DataFrame:
     """Groups of documents that share nine tenths of their three-word shingles."""
     return ngram_join.near_duplicate_groups(read_table(spark, root, "documents"), size=3, percent=90)
@@ -52,6 +72,11 @@ def document_quality_scores(spark: SparkSession, root: str) -> DataFrame:
     return quality_classifier.score_quality(read_table(spark, root, "documents"), read_table(spark, root, "labels"))
 
 
+def archived_pages(spark: SparkSession, root: str) -> DataFrame:
+    """Each web page as a record of the archives written for all of them."""
+    return warc.archived_pages(read_table(spark, root, "pages"))
+
+
 def document_secrets(spark: SparkSession, root: str) -> DataFrame:
     """Passwords, keys and tokens in each document, plain or encoded."""
     return secrets.secret_spans(read_table(spark, root, "documents"), keep=["doc_id"])

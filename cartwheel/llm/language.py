@@ -25,6 +25,8 @@ ORDERS = 3
 #: Brings shares of a text to a size that training steps suit.
 SCALE = 40.0
 UNKNOWN = "und"
+#: Parts of a language from which its training rows are taken.
+SAMPLE_PARTS = 20
 
 
 def _letters() -> np.ndarray:
@@ -134,9 +136,10 @@ def fit_language_model(docs: DataFrame, rows_per_language: int = 1_000) -> Langu
     ``rows_per_language`` rows of each language, chosen by a hash of the text.
     """
     known = docs.where("lang is not null and text is not null").select("text", "lang")
-    ranked = known.withColumn("_rank", F.row_number().over(
-        Window.partitionBy("lang").orderBy(F.xxhash64("text"))))
-    chosen = ranked.where(F.col("_rank") <= rows_per_language).select("text", "lang")
+    # a common language is dealt over parts, each of which gives its share of rows
+    marked = known.withColumn("_mark", F.xxhash64("text")).withColumn("_part", F.pmod("_mark", F.lit(SAMPLE_PARTS)))
+    ranked = marked.withColumn("_rank", F.row_number().over(Window.partitionBy("lang", "_part").orderBy("_mark")))
+    chosen = ranked.where(F.col("_rank") <= -(-rows_per_language // SAMPLE_PARTS)).select("text", "lang")
     table = chosen.mapInArrow(_rows, "lang string, slots binary, shares binary").toArrow()
     if not table.num_rows:
         return None
