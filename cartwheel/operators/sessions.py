@@ -90,18 +90,27 @@ def split_session_ids(events: DataFrame) -> DataFrame:
 
 
 def session_totals(gapped: DataFrame) -> DataFrame:
-    """One row per built session id with counts, revenue, length and stage."""
-    owner = C.max_text_per_key(gapped, "session_id", "user_id")
-    agg = gapped.groupBy("session_id").agg(
-        F.min("event_time").alias("session_start_time"),
-        F.max("event_time").alias("session_end_time"),
-        F.count(F.lit(1)).alias("event_count"),
+    """One row per built session id with counts, revenue, length and stage.
+
+    Events are summed per session, user and product first.  The distinct
+    products and the greatest user id, which Spark finds by sorting, are then
+    taken from those few rows, and the events are read once.
+    """
+    flags = ["is_cart_add", "is_purchase", "is_view"]
+    parts = gapped.groupBy("session_id", "user_id", "product_id").agg(
+        F.min("event_time").alias("_start"), F.max("event_time").alias("_end"), F.count(F.lit(1)).alias("_events"),
+        *[F.sum(c).alias(c) for c in flags], F.sum(F.col("revenue").cast(C.MONEY)).alias("_revenue"))
+    agg = parts.groupBy("session_id").agg(
+        F.min("_start").alias("session_start_time"),
+        F.max("_end").alias("session_end_time"),
+        F.sum("_events").alias("event_count"),
         F.count_distinct("product_id").alias("unique_product_count"),
         F.sum("is_cart_add").alias("cart_additions"),
         F.sum("is_purchase").alias("purchase_count"),
         F.sum("is_view").alias("view_count"),
-        C.money_sum("revenue").alias("total_revenue"),
-    ).join(owner, "session_id", "left")
+        F.sum("_revenue").cast("double").alias("total_revenue"),
+        F.max("user_id").alias("user_id"),
+    )
     return agg.select(
         "session_id", "session_start_time",
         C.utc_date("session_start_time").alias("session_start_date"),
@@ -122,14 +131,18 @@ def sessionize(facts: DataFrame, timeout: int = 3600) -> DataFrame:
     return session_totals(event_gaps(facts, timeout)).select(*SESSION_COLUMNS)
 
 
+def with_labels(sessions: DataFrame) -> DataFrame:
+    """Sessions with their converting flag, quality tier and length bucket."""
+    return sessions.withColumns({
+        "is_converting": F.when(F.col("purchase_count") > 0, 1).otherwise(0).cast("long"),
+        "quality_tier": C.quality_tier("session_length", "event_count"),
+        "length_bucket": C.length_bucket("session_length"),
+    })
+
+
 def session_labels(sessions: DataFrame) -> DataFrame:
-    """Converting flag, quality tier and length bucket per session."""
-    return sessions.select(
-        "session_id",
-        F.when(F.col("purchase_count") > 0, 1).otherwise(0).cast("long").alias("is_converting"),
-        C.quality_tier("session_length", "event_count").alias("quality_tier"),
-        C.length_bucket("session_length").alias("length_bucket"),
-    )
+    """Converting flag, quality tier and length bucket per session id."""
+    return with_labels(sessions).select("session_id", "is_converting", "quality_tier", "length_bucket")
 
 
 def purchase_history_group(sessions: DataFrame) -> DataFrame:

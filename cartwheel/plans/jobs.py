@@ -257,8 +257,7 @@ def funnel_steps(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _labelled_sessions(spark: SparkSession, root: str) -> DataFrame:
-    sess = build_sessions(spark, build_facts(spark, root))
-    return sess.join(sessions.session_labels(sess), "session_id")
+    return sessions.with_labels(_sessions(spark, root))
 
 
 def conversion_by_quality(spark: SparkSession, root: str) -> DataFrame:
@@ -293,8 +292,7 @@ def session_measures_by_day(spark: SparkSession, root: str) -> DataFrame:
 def rfm_averages_by_quality_tier(spark: SparkSession, root: str) -> DataFrame:
     """Mean RFM scores of the users behind each session quality tier."""
     facts, sess, profiles = build_profiles(spark, root)
-    labelled = sess.join(sessions.session_labels(sess), "session_id")
-    return reports.rfm_averages_by_quality_tier(labelled, rfm.rfm_segments(profiles))
+    return reports.rfm_averages_by_quality_tier(sessions.with_labels(sess), rfm.rfm_segments(profiles))
 
 
 def daily_kpis(spark: SparkSession, root: str) -> DataFrame:
@@ -620,16 +618,17 @@ def refresh_event_facts(spark: SparkSession, batch_raw: DataFrame, path: str,
     """Refresh stored facts at ``path`` from a raw batch, from the stored latest day on.
 
     The batch is cleaned as a whole (so the brand rule sees all of it), rows
-    before the stored mark are ignored, and the day partitions the batch
-    covers are replaced.  An empty or missing table loads everything.
+    before the stored mark are ignored, and every day from the mark on is
+    replaced, also one that has no rows any more.  An empty or missing table loads everything.
     """
     try:
         mark = incremental.high_water_mark(spark.read.parquet(path), "event_date")
     except AnalysisException:  # no stored table yet: load everything
         mark = None
     facts = events.event_facts(events.clean_events(batch_raw))
-    new = incremental.since_high_water(facts, mark, "event_date", lookback_days)
-    tables.overwrite_days(new, path, "event_date", ["event_time"])
+    first = incremental.first_redone_day(mark, lookback_days)
+    tables.replace_days_since(incremental.since_high_water(facts, first, "event_date"), path, "event_date",
+                              first, ["event_time"])
 
 
 def incremental_event_facts(spark: SparkSession, root: str) -> DataFrame:
@@ -705,7 +704,7 @@ def file_by_file_refresh(spark: SparkSession, root: str) -> DataFrame:
         state_tables.merge_clean_batch(spark, batch, state, step)
         mark = incremental.high_water_mark(spark.read.parquet(facts_path), "event_date")
         clean = state_tables.clean_events_view(spark, state, since=mark)
-        tables.overwrite_days(events.event_facts(clean), facts_path, "event_date", ["event_time"])
+        tables.replace_days_since(events.event_facts(clean), facts_path, "event_date", mark, ["event_time"])
     return spark.read.parquet(facts_path).select(*events.FACT_COLUMNS)
 
 

@@ -66,6 +66,25 @@ def checkpoint_root(spark: SparkSession) -> str:
     return (sc.getCheckpointDir() or configured).rstrip("/")
 
 
+#: Folders handed out by ``scratch_path`` in this process.
+_scratch: list[str] = []
+
+
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A fresh, unique folder path below the checkpoint root for one run."""
-    return f"{checkpoint_root(spark)}/cartwheel-{name}-{uuid.uuid4().hex[:12]}"
+    path = f"{checkpoint_root(spark)}/cartwheel-{name}-{uuid.uuid4().hex[:12]}"
+    _scratch.append(path)
+    return path
+
+
+def release_scratch(spark: SparkSession) -> int:
+    """Delete the scratch tables that this process has written; returns how many.
+
+    Call it once the results of earlier jobs have been stored or shown: a job's
+    DataFrame reads its scratch tables until then.
+    """
+    jvm, conf, removed = spark._jvm, spark._jsc.hadoopConfiguration(), 0
+    while _scratch:
+        path = jvm.org.apache.hadoop.fs.Path(_scratch.pop())
+        removed += bool(path.getFileSystem(conf).delete(path, True))
+    return removed

@@ -2,12 +2,11 @@
 
 Two entry points share one set of rules:
 
-* ``read_events_csv`` reads landed files with the explicit nine-column
-  schema and a header row.  Lines that do not fit (wrong field count, a time
-  not in ``yyyy-MM-dd HH:mm:ss UTC``, an id that is not an integer, a price
-  that is not a number) are caught by Spark's CSV reader in PERMISSIVE mode
-  and returned separately, verbatim, with their file, so they can be
-  quarantined instead of failing the load.
+* ``read_events_csv`` reads landed files with a header row into the nine
+  typed columns.  Lines that do not fit (wrong field count, a time not in
+  ``yyyy-MM-dd HH:mm:ss UTC``, an id that is not an integer, a price that is
+  not a decimal number) are returned verbatim, with their file, so they can
+  be quarantined instead of failing the load.
 * ``parse_event_lines`` applies the same rules to a table of lines
   (file name, line number, text) with built-in column functions, naming the
   first rule each bad line breaks.
@@ -17,10 +16,9 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from cartwheel.operators.ranking import earlier_total
-from cartwheel.sources.tables import RAW_EVENT_COLUMNS, RAW_EVENT_SCHEMA
+from cartwheel.sources.tables import RAW_EVENT_COLUMNS
 
 #: The header line every landed file starts with.
 EVENT_CSV_HEADER = ("event_time,event_type,product_id,category_id,category_code,brand,price,"
@@ -29,7 +27,6 @@ EVENT_CSV_HEADER = ("event_time,event_type,product_id,category_id,category_code,
 EVENT_TIME_FORMAT = "yyyy-MM-dd HH:mm:ss 'UTC'"
 
 CORRUPT = "_corrupt_record"
-LANDED_SCHEMA = T.StructType([*RAW_EVENT_SCHEMA.fields, T.StructField(CORRUPT, T.StringType())])
 
 
 def read_events_csv(spark: SparkSession, paths, infer: bool = False,
@@ -41,18 +38,17 @@ def read_events_csv(spark: SparkSession, paths, infer: bool = False,
     physical file).  Use ``good_rows`` / ``bad_rows`` to split.  With
     ``infer`` the schema is inferred instead (one extra pass over the files).
     """
-    reader = (spark.read.option("header", True)
-                   .option("mode", "PERMISSIVE")
-                   .option("columnNameOfCorruptRecord", CORRUPT)
-                   .option("timestampFormat", EVENT_TIME_FORMAT)
-                   .option("timeZone", "UTC"))
-    if recursive:
-        reader = reader.option("recursiveFileLookup", True)
     if infer:
-        df = reader.option("inferSchema", True).csv(paths)
-    else:
-        df = reader.schema(LANDED_SCHEMA).csv(paths)
-    return df.withColumn("source_file", F.col("_metadata.file_path"))
+        reader = (spark.read.option("header", True).option("inferSchema", True).option("escape", '"')
+                       .option("timestampFormat", EVENT_TIME_FORMAT).option("timeZone", "UTC"))
+        df = reader.option("recursiveFileLookup", recursive).csv(paths)
+        return df.withColumn("source_file", F.col("_metadata.file_path"))
+    lines = read_text_lines(spark, paths, recursive).where(F.col("value") != EVENT_CSV_HEADER)
+    # headers are gone, so every line counts as one of the file's body
+    parsed = parse_event_lines(lines.select(F.col("_file").alias("file_name"), F.lit(2).alias("line_no"),
+                                            F.col("value").alias("line")))
+    return parsed.select(*RAW_EVENT_COLUMNS, F.when(F.col("reason").isNotNull(), F.col("line")).alias(CORRUPT),
+                         F.col("file_name").alias("source_file"))
 
 
 def good_rows(loaded: DataFrame) -> DataFrame:
@@ -60,11 +56,7 @@ def good_rows(loaded: DataFrame) -> DataFrame:
 
 
 def bad_rows(loaded: DataFrame) -> DataFrame:
-    """Malformed lines: the file, the verbatim line, and the fields that did parse.
-
-    The parsed fields are kept alongside (Spark's CSV source refuses a query
-    that reads the corrupt-record column alone).
-    """
+    """Malformed lines: the file, the verbatim line, and the typed columns, which are NULL."""
     return loaded.where(F.col(CORRUPT).isNotNull()).select(
         "source_file", F.col(CORRUPT).alias("line"), *RAW_EVENT_COLUMNS)
 
@@ -82,7 +74,13 @@ def field_count(line: Column) -> Column:
 
 
 def _fields(line: Column) -> Column:
-    return F.from_csv(line, ", ".join(f"{n} string" for n in _FIELD_NAMES))
+    # a quote inside a quoted field is doubled; a backslash is text
+    return F.from_csv(line, ", ".join(f"{n} string" for n in _FIELD_NAMES), {"escape": '"'})
+
+
+#: Texts that are numbers: Spark's casts also take padded text, NaN and type suffixes.
+_WHOLE = r"^[+-]?\d+$"
+_DECIMAL = r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?$"
 
 
 def parse_event_lines(lines: DataFrame) -> DataFrame:
@@ -100,8 +98,8 @@ def parse_event_lines(lines: DataFrame) -> DataFrame:
     ts = F.try_to_timestamp(F.regexp_replace(f[0], " UTC$", "Z"), F.lit("yyyy-MM-dd HH:mm:ssX"))
     time_ok = f[0].isNull() | (f[0].rlike(r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2} UTC$")
                                & ts.isNotNull())
-    as_long = [f[i].try_cast("bigint") for i in (2, 3, 7)]
-    price = f[6].try_cast("double")
+    as_long = [F.when(f[i].rlike(_WHOLE), f[i].try_cast("bigint")) for i in (2, 3, 7)]
+    price = F.when(f[6].rlike(_DECIMAL), f[6].try_cast("double"))
     numbers_ok = ((f[2].isNull() | as_long[0].isNotNull()) & (f[3].isNull() | as_long[1].isNotNull())
                   & (f[7].isNull() | as_long[2].isNotNull()) & (f[6].isNull() | price.isNotNull()))
     reason = (F.when(F.col("_n") != 9, "field_count")

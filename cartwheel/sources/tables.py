@@ -119,6 +119,32 @@ def overwrite_days(batch: DataFrame, path: str, day_col: str,
           .parquet(path))
 
 
+def replace_days_since(batch: DataFrame, path: str, day_col: str, first_day=None,
+                       cluster_cols: list[str] | None = None) -> None:
+    """Make ``batch`` the table's only rows from ``first_day`` on; earlier days stay.
+
+    ``overwrite_days`` leaves a stored day alone when the batch has no row for
+    it.  Such days are found by their files, which are still the old ones after
+    the write, and overwritten with no rows.  ``first_day`` None is an empty
+    or missing table.
+    """
+    spark = batch.sparkSession
+
+    def files() -> dict:
+        stored = spark.read.parquet(path).where(F.col(day_col) >= F.lit(first_day))
+        return dict(stored.groupBy(day_col).agg(F.min("_metadata.file_name")).collect())  # a row a day
+
+    before = files() if first_day is not None else {}
+    overwrite_days(batch, path, day_col, cluster_cols)
+    if not before:
+        return
+    after = files()
+    empty = spark.createDataFrame([], spark.read.parquet(path).drop(day_col).schema)
+    for day, name in before.items():
+        if after.get(day) == name:
+            empty.write.mode("overwrite").parquet(f"{path}/{day_col}={day}")
+
+
 def append_events(df: DataFrame, path: str) -> None:
     """Append a load to the raw log, without deduplicating."""
     df.select(*RAW_EVENT_COLUMNS).write.mode("append").parquet(path)
