@@ -67,8 +67,9 @@ def _describe(size: int, percent: int):
             n = np.diff(edge)
             total = np.append(np.uint64(0), np.cumsum(mix(grams)))
             key = mix(total[edge[1:]] - total[edge[:-1]] + n.astype(np.uint64))
-            # the prefix has 2p - 1 grams, of which a partner of equal size shares p
-            wanted = np.minimum(n, 2 * (n - _least_shared(n, percent)) + 1)
+            # beyond the grams that a partner may miss, as many as it is asked to share
+            spare = n - _least_shared(n, percent)
+            wanted = np.minimum(n, spare + spare // 2 + 1)
             ends = np.cumsum(wanted)
             at = np.arange(ends[-1]) + np.repeat(edge[:-1] - (ends - wanted), wanted)
             yield pa.RecordBatch.from_arrays(
@@ -172,7 +173,7 @@ def near_duplicate_groups(docs: DataFrame, size: int = 5, percent: int = 80,
     classes = described.where("n > 0").groupBy("class", "n").agg(F.first("grams").alias("grams"))
     # a partner can be as small as its least overlap; its prefix then asks for fewer grams
     smaller = F.ceil(F.col("n") * percent / 100)
-    asked = smaller - F.ceil(smaller * percent / 100) + 1
+    asked = F.floor((smaller - F.ceil(smaller * percent / 100)) / 2) + 1
     alive = stored(_shared_grams(classes).groupBy("class", "n").agg(F.count("*").alias("met"))
                    .where(F.col("met") >= F.least(asked, F.col("n"))).select("class"), "gram-partners")
 
