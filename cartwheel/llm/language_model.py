@@ -30,7 +30,7 @@ from cartwheel.llm.tables import pieces, stored
 from cartwheel.llm.words import chain, find_words, mix
 
 #: Text of a block.  Shards are as many as blocks, so larger data needs larger blocks.
-BLOCK_BYTES = 16 << 20
+BLOCK_BYTES = 10 << 20
 CLASSES = 16
 #: Step of quantised log10 probabilities.
 STEP = 1 / 32
@@ -158,9 +158,9 @@ class Trie:
         return chance, total
 
 
-def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _blocks(batches: Iterator[pa.RecordBatch], most: int) -> Iterator[pa.RecordBatch]:
     """Texts as numbers of the block's distinct words; each text ends with the end token."""
-    for k, piece in enumerate(pieces(batches, "text", BLOCK_BYTES)):
+    for k, piece in enumerate(pieces(batches, "text", most)):
         words = find_words(piece.column("text"))
         hashes = np.insert(words.hash, words.first[1:], END)
         known, tokens = np.unique(hashes, return_inverse=True)
@@ -290,7 +290,8 @@ def _score(total: int, distinct: int, shards: int, share: float):
     return run
 
 
-def score_texts(docs: DataFrame, learn: str, share: float = 0.2) -> tuple[DataFrame, int]:
+def score_texts(docs: DataFrame, learn: str, share: float = 0.2,
+                block_bytes: int = BLOCK_BYTES) -> tuple[DataFrame, int]:
     """Score every text of ``docs`` by a model of those for which ``learn`` is true.
 
     Returns the rows ``doc_id, learned, n_tokens, n_known, base_score, score`` and
@@ -303,8 +304,10 @@ def score_texts(docs: DataFrame, learn: str, share: float = 0.2) -> tuple[DataFr
     """
     kind = docs.schema["doc_id"].dataType.simpleString()
     asked = docs.select(F.col("doc_id").alias("id"), "text", F.coalesce(F.col(learn), F.lit(False)).alias("learn"))
-    blocks = stored(asked.mapInArrow(_blocks, f"block long, ids array<{kind}>, learn binary, length binary, "
-                                              "tokens binary, words binary, seen binary"), "text-blocks")
+    blocks = stored(asked.mapInArrow(
+        lambda batches: _blocks(batches, block_bytes),
+        f"block long, ids array<{kind}>, learn binary, length binary, tokens binary, words binary, seen binary"),
+        "text-blocks")
     shards = blocks.count()
     answers = stored(blocks.drop("ids").mapInArrow(_ask(max(1, shards)), _QUESTION_SQL)
                      .groupBy("shard").applyInArrow(_answer, _ANSWER_SQL), "text-answers")
