@@ -34,6 +34,8 @@ from cartwheel.llm.words import find_words, mix, runs
 
 #: Classes that one side of a verification task holds at most.
 PART = 1000
+#: Part of a set that its first prefix takes at most, if the similarity allows.
+PREFIX_PERCENT = 30
 #: N-grams that these classes hold together at most.
 PART_GRAMS = 1_000_000
 
@@ -60,7 +62,19 @@ def _lists(values: np.ndarray, edges: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(edges, pa.int32()), pa.array(values.view(np.int64)))
 
 
+def _lengthening(percent: int) -> tuple[int, int]:
+    """By which part (numerator, denominator) of the grams that may be missing a prefix is lengthened.
+
+    A longer prefix turns more classes away early but costs shuffle, so it
+    doubles at most and stays below ``PREFIX_PERCENT`` of the set.
+    """
+    missing = max(1, 100 - percent)
+    return max(0, min(missing, PREFIX_PERCENT - missing)), missing
+
+
 def _describe(size: int, percent: int):
+    more, missing = _lengthening(percent)
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for piece in pieces(batches):
             grams, edge = gram_sets(piece.column("text"), size)
@@ -69,7 +83,7 @@ def _describe(size: int, percent: int):
             key = mix(total[edge[1:]] - total[edge[:-1]] + n.astype(np.uint64))
             # beyond the grams that a partner may miss, as many as it is asked to share
             spare = n - _least_shared(n, percent)
-            wanted = np.minimum(n, spare + spare // 2 + 1)
+            wanted = np.minimum(n, spare + spare * more // missing + 1)
             ends = np.cumsum(wanted)
             at = np.arange(ends[-1]) + np.repeat(edge[:-1] - (ends - wanted), wanted)
             yield pa.RecordBatch.from_arrays(
@@ -173,7 +187,8 @@ def near_duplicate_groups(docs: DataFrame, size: int = 5, percent: int = 80,
     classes = described.where("n > 0").groupBy("class", "n").agg(F.first("grams").alias("grams"))
     # a partner can be as small as its least overlap; its prefix then asks for fewer grams
     smaller = F.ceil(F.col("n") * percent / 100)
-    asked = F.floor((smaller - F.ceil(smaller * percent / 100)) / 2) + 1
+    more, missing = _lengthening(percent)
+    asked = F.floor((smaller - F.ceil(smaller * percent / 100)) * more / missing) + 1
     alive = stored(_shared_grams(classes).groupBy("class", "n").agg(F.count("*").alias("met"))
                    .where(F.col("met") >= F.least(asked, F.col("n"))).select("class"), "gram-partners")
 
