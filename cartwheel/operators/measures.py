@@ -133,9 +133,10 @@ def rfm_measures(rfm: DataFrame, by: list[str]) -> DataFrame:
 
 
 def product_measures(products: DataFrame, by: list[str]) -> DataFrame:
-    """Products and distinct level-1 categories per group."""
+    """Products, their distinct brands and their distinct level-1 categories per group."""
     return _grouped(products, by).agg(
         F.count(F.lit(1)).cast("long").alias("products"),
+        F.count_distinct("brand").cast("long").alias("unique_brands"),
         F.count_distinct("category_lvl_1").cast("long").alias("unique_categories"),
     )
 

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cartwheel.functions.columns import RFM_SEGMENTS, count_if, money_sum, ratio
-from cartwheel.operators.measures import money_avg
+from cartwheel.operators.measures import measures_once_per_key, money_avg, session_measures
 from cartwheel.operators.topics import NO_RFM_SCORE
 
 def _all():
@@ -476,3 +476,47 @@ def category_session_funnel(facts: DataFrame, products: DataFrame) -> DataFrame:
                     "buying_sessions",
                     ratio("carting_sessions", "viewing_sessions").alias("view_to_cart_rate"),
                     ratio("buying_sessions", "carting_sessions").alias("cart_to_purchase_rate"))
+
+
+def category_drilldown(product_users: DataFrame, products: DataFrame) -> DataFrame:
+    """Event measures at every category level, from the whole shop (depth 0) to level 4.
+
+    ``product_users`` has event totals per (product, user).  A product counts
+    once at each depth that its category reaches; deeper levels are NULL.
+    """
+    levels = [f"category_lvl_{k}" for k in range(1, 5)]
+    wide = product_users.join(products.select("product_id", "brand", *levels), "product_id", "left")
+    reached = F.when(F.col(levels[0]).isNull(), 0)
+    for k, level in enumerate(levels[1:], 1):
+        reached = reached.when(F.col(level).isNull(), k)
+    deep = wide.withColumn("depth", F.explode(F.sequence(F.lit(0), reached.otherwise(4)))).withColumns(
+        {level: F.when(F.col("depth") >= k, F.col(level)) for k, level in enumerate(levels, 1)})
+    total = deep.groupBy("depth", *levels).agg(
+        F.sum("events").alias("events"), F.sum("revenue_cents").alias("_cents"),
+        F.sum("purchases").alias("purchase_count"), F.sum("carts").alias("cart_add_count"),
+        F.sum("views").alias("view_count"), F.count_distinct("user_id").alias("unique_users"),
+        F.count_distinct("product_id").alias("products"), F.count_distinct("brand").alias("unique_brands"))
+    counts = {c: F.col(c).cast("long").alias(c) for c in total.columns if c not in ("_cents", *levels)}
+    return total.select(
+        counts["depth"], *levels, counts["events"], (F.col("_cents") / 100.0).alias("sum_revenue"),
+        counts["purchase_count"], counts["cart_add_count"], counts["view_count"],
+        ratio("purchase_count", "events").alias("purchase_rate"), ratio("cart_add_count", "events").alias("cart_add_rate"),
+        counts["unique_users"], counts["products"], counts["unique_brands"])
+
+
+def session_measures_by_value_bin(sessions: DataFrame, customers: DataFrame) -> DataFrame:
+    """Session measures by the owner's order-value and revenue bin, and the owners' mean score.
+
+    Owners without revenue and sessions without an owner are the NULL bins.
+    Each owner's score counts once, however many sessions they have.
+    """
+    bins = ["order_value_bin", "revenue_bin"]
+    wide = sessions.join(customers.select("user_id", "rfm_score", *bins), "user_id", "left")
+    measures = session_measures(wide, bins)
+    owners = measures_once_per_key(wide.where("user_id is not null"), bins, "user_id", [
+        F.count("user_id").cast("long").alias("users"), F.avg("rfm_score").alias("avg_rfm_score")])
+    owners = owners.select(*[F.col(b).alias(f"_{b}") for b in bins], "users", "avg_rfm_score")
+    same = [measures[b].eqNullSafe(owners[f"_{b}"]) for b in bins]
+    return measures.join(owners, same, "left").select(
+        *bins, "sessions", F.coalesce("users", F.lit(0)).cast("long").alias("users"), "conversion_rate",
+        "revenue_per_session", "view_to_cart_rate", "cart_to_purchase_rate", "bounce_rate", "avg_rfm_score")

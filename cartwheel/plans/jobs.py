@@ -407,7 +407,7 @@ def event_measures_by_brand(spark: SparkSession, root: str) -> DataFrame:
 def brand_catalog_breadth(spark: SparkSession, root: str) -> DataFrame:
     """Products and distinct level-1 categories per brand."""
     products = catalog.product_dimension(build_facts(spark, root))
-    return measures.product_measures(products, ["brand"])
+    return measures.product_measures(products, ["brand"]).drop("unique_brands")
 
 
 # ---------------------------------------------------------------------------
@@ -730,3 +730,15 @@ def category_session_funnel(spark: SparkSession, root: str) -> DataFrame:
     """Raw sessions viewing, carting and buying per level-1 category, with step rates."""
     facts = build_facts(spark, root)
     return reports.category_session_funnel(facts, catalog.product_dimension(facts))
+
+
+def category_drilldown(spark: SparkSession, root: str) -> DataFrame:
+    """Sales, engagement, products and brands at every category level."""
+    facts = build_facts(spark, root)
+    return reports.category_drilldown(topics.product_user_totals(facts), catalog.product_dimension(facts))
+
+
+def session_measures_by_value_bin(spark: SparkSession, root: str) -> DataFrame:
+    """Session conversion, revenue and funnel rates by the owner's order value and lifetime revenue."""
+    _, sess, _, _, customers = build_customers(spark, root)
+    return reports.session_measures_by_value_bin(sess, customers)
