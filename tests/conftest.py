@@ -12,7 +12,7 @@ import pytest
 
 sys.path.insert(0, str(Path(__file__).resolve().parents[1]))
 
-from cartwheel.session import build_session  # noqa: E402
+from cartwheel.session import build_session
 
 TABLES = ["raw_events", "event_files", "rfm_history", "status_history", "stored_products",
           "stored_categories"]
