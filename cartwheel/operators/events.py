@@ -132,10 +132,35 @@ def drop_unkeyed_events(events: DataFrame) -> DataFrame:
     return events.where(F.col("product_id").isNotNull() & F.col("user_session").isNotNull())
 
 
-def clean_events(raw: DataFrame) -> DataFrame:
-    """Deduplicated, normalized events without unkeyed or multi-brand rows."""
-    normalized = normalize_events(dedupe_events(raw))
-    bad = multi_brand_product_ids(raw)
+def dated_from(raw: DataFrame, day) -> DataFrame:
+    """Raw rows of ``day`` (UTC) and later; None keeps all.
+
+    The bound is a literal on the stored time column, so it reaches the scan.
+    """
+    return raw if day is None else raw.where(F.col("event_time") >= F.lit(f"{day} 00:00:00+00:00").cast("timestamp"))
+
+
+def latest_clean_day(raw: DataFrame, bad: DataFrame):
+    """The latest day that has a clean event (a Python date), or None.
+
+    Removing repeats never empties a day, so one pass without a shuffle of all
+    rows finds it.  ``bad`` holds the ids of products with several brands.
+    """
+    keyed = drop_unkeyed_events(raw.select(F.col("product_id").cast("string").alias("product_id"),
+                                           "user_session", "event_time"))
+    return drop_multi_brand_events(keyed, bad).agg(utc_date(F.max("event_time"))).first()[0]
+
+
+def clean_events(raw: DataFrame, since=None, bad: DataFrame | None = None) -> DataFrame:
+    """Deduplicated, normalized events without unkeyed or multi-brand rows.
+
+    ``since`` (a date) gives only the events from that day on, and reads only
+    two columns of the older rows: those of the brand rule, which sees every
+    day.  ``bad`` may supply the ids of products with several brands.
+    """
+    normalized = normalize_events(dedupe_events(dated_from(raw, since)))
+    if bad is None:
+        bad = multi_brand_product_ids(raw)
     return drop_unkeyed_events(drop_multi_brand_events(normalized, bad)).select(*CLEAN_COLUMNS)
 
 

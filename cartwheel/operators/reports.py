@@ -10,8 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cartwheel.functions.columns import count_if, money_sum, ratio
+from cartwheel.functions.columns import MONEY, cents, count_if, money_sum, ratio
 from cartwheel.operators.measures import measures_once_per_key, money_avg, session_measures
+from cartwheel.operators.sessions import split_session_ids
 from cartwheel.operators.topics import NO_RFM_SCORE
 
 def _all():
@@ -156,11 +157,18 @@ SEGMENT_MATRIX_LABELS = ["Champions", "Loyal Customers", "Potential Loyalists",
 
 
 def daily_kpis(facts: DataFrame, sessions: DataFrame) -> DataFrame:
-    """One row per day with events, users, raw sessions, revenue and session conversion."""
-    ev = facts.groupBy(F.col("event_date").alias("day")).agg(
-        F.count(F.lit(1)).alias("events"),
-        count_if(F.col("is_purchase") == 1).alias("purchases"),
-        money_sum("revenue").alias("revenue"),
+    """One row per day with events, users, raw sessions, revenue and session conversion.
+
+    Events are summed per day, user and raw session first, so the distinct
+    counts run over those few rows.
+    """
+    visits = facts.groupBy(F.col("event_date").alias("day"), "user_id", "user_session").agg(
+        F.count(F.lit(1)).alias("_n"), F.sum("is_purchase").alias("_bought"),
+        F.sum(F.col("revenue").cast(MONEY)).alias("_revenue"))
+    ev = visits.groupBy("day").agg(
+        F.sum("_n").alias("events"),
+        F.sum("_bought").alias("purchases"),
+        F.sum("_revenue").cast("double").alias("revenue"),
         F.count_distinct("user_id").alias("unique_users"),
         F.count_distinct("user_session").alias("unique_raw_sessions"))
     se = sessions.groupBy(F.col("session_start_date").alias("day")).agg(
@@ -178,21 +186,23 @@ def daily_kpis(facts: DataFrame, sessions: DataFrame) -> DataFrame:
         ratio("_conv", "sessions_started").alias("conversion_rate"))
 
 
-def session_split_stats(facts: DataFrame, gaps: DataFrame) -> DataFrame:
-    """How often raw session ids are split, and the longest raw session span."""
-    raw = facts.where(F.col("user_session").isNotNull()).groupBy("user_session").agg(
-        (F.unix_micros(F.max("event_time")) - F.unix_micros(F.min("event_time"))).alias("_span"))
-    split = gaps.groupBy("user_session").agg(F.max("new_split").alias("_split"))
-    a = raw.agg(F.count(F.lit(1)).cast("long").alias("raw_sessions"),
-                F.max("_span").alias("_span"))
-    split_raw = split.agg(count_if(F.col("_split") == 1)).scalar()
-    s = gaps.select("session_id", "split_ordinal").groupBy("session_id").agg(
-        F.max("split_ordinal").alias("_ord"))
-    n_sessions = s.agg(F.count(F.lit(1)).cast("long")).scalar()
-    from_splits = s.agg(count_if(F.col("_ord") > 0)).scalar()
-    # One-row aggregates of other tables enter as scalar subqueries.
-    out = a.select("raw_sessions", "_span", split_raw.alias("split_raw_sessions"),
-                   n_sessions.alias("sessions"), from_splits.alias("sessions_from_splits"))
+def session_split_stats(points: DataFrame) -> DataFrame:
+    """How often raw session ids are split, and the longest raw session span.
+
+    ``points`` are the split points of the facts: every raw session has the
+    splits 0 to its last one, so the events themselves aren't needed.
+    """
+    raw = points.groupBy("user_session").agg((F.max("_t") - F.min("_t")).alias("_span"),
+                                             F.max("split_ordinal").alias("_last"))
+    parts = split_session_ids(raw.withColumn("split_ordinal", F.explode(F.sequence(F.lit(0).cast("long"), "_last"))))
+    first = F.col("split_ordinal") == 0
+    built = parts.groupBy("session_id").agg(
+        F.max("split_ordinal").alias("_ordinal"), count_if(first).alias("_raw"),
+        count_if(first & (F.col("_last") > 0)).alias("_split"), F.max("_span").alias("_span"))
+    out = built.agg(F.coalesce(F.sum("_raw"), F.lit(0)).alias("raw_sessions"),
+                    F.coalesce(F.sum("_split"), F.lit(0)).alias("split_raw_sessions"),
+                    F.count(F.lit(1)).alias("sessions"), count_if(F.col("_ordinal") > 0).alias("sessions_from_splits"),
+                    F.max("_span").alias("_span"))
     return out.select("raw_sessions", "split_raw_sessions",
                       ratio("split_raw_sessions", "raw_sessions").alias("overlong_share"),
                       "sessions", "sessions_from_splits",
@@ -201,15 +211,10 @@ def session_split_stats(facts: DataFrame, gaps: DataFrame) -> DataFrame:
 
 def shared_session_ids(facts: DataFrame) -> DataFrame:
     """Raw session ids used by more than one user, with the owning (greatest) user."""
-    pairs = (facts.where(F.col("user_id").isNotNull())
-                  .groupBy("user_session", "user_id").agg(F.count(F.lit(1)).alias("_n")))
+    pairs = facts.groupBy("user_session", "user_id").agg(F.count(F.lit(1)).alias("_n"))
     per_session = pairs.groupBy("user_session").agg(
-        F.count(F.lit(1)).cast("long").alias("users"),
-        F.max("user_id").alias("owner_user_id"))
-    shared = per_session.where(F.col("users") > 1)
-    events = facts.groupBy("user_session").agg(F.count(F.lit(1)).cast("long").alias("events"))
-    return shared.join(events, "user_session").select("user_session", "users", "events",
-                                                      "owner_user_id")
+        F.count("user_id").alias("users"), F.sum("_n").alias("events"), F.max("user_id").alias("owner_user_id"))
+    return per_session.where(F.col("users") > 1)
 
 
 def revenue_conservation(facts: DataFrame, sessions: DataFrame, profiles: DataFrame) -> DataFrame:
@@ -433,3 +438,19 @@ def session_measures_by_value_bin(sessions: DataFrame, customers: DataFrame) ->
     return measures.join(owners, same, "left").select(
         *bins, "sessions", F.coalesce("users", F.lit(0)).cast("long").alias("users"), "conversion_rate",
         "revenue_per_session", "view_to_cart_rate", "cart_to_purchase_rate", "bounce_rate", "avg_rfm_score")
+
+
+def brand_share_by_category(facts: DataFrame, products: DataFrame) -> DataFrame:
+    """Revenue of each modal brand within its level-1 category, and its share of it.
+
+    NULL is a brand and a category of its own.  Facts are summed per product
+    before the join; the category's total is a window over its brands.
+    """
+    sold = facts.groupBy("product_id").agg(F.sum(cents("revenue")).alias("_cents"))
+    by = ["product_category_lvl_1", "product_brand"]
+    brands = (sold.join(products.select("product_id", F.col("category_lvl_1").alias(by[0]),
+                                        F.col("brand").alias(by[1])), "product_id", "left")
+                  .groupBy(*by).agg(F.sum("_cents").alias("_cents")))
+    whole = brands.withColumn("_all", F.sum("_cents").over(Window.partitionBy(by[0])))
+    return whole.select(*by, (F.col("_cents") / 100.0).alias("sum_revenue"),
+                        (F.col("_all") / 100.0).alias("category_revenue"), ratio("_cents", "_all").alias("revenue_share"))

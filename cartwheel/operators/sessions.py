@@ -30,6 +30,10 @@ SESSION_COLUMNS = [
     "funnel_stage",
 ]
 
+#: The fact columns that sessions are built from.
+INPUT_COLUMNS = ["event_time", "user_session", "user_id", "product_id", "is_view", "is_cart_add", "is_purchase",
+                 "revenue"]
+
 
 def split_points(facts: DataFrame, timeout: int = 3600) -> DataFrame:
     """Per distinct (user_session, time): previous time, gap, split flag and ordinal.
@@ -145,19 +149,22 @@ def session_labels(sessions: DataFrame) -> DataFrame:
     return with_labels(sessions).select("session_id", "is_converting", "quality_tier", "length_bucket")
 
 
-def purchase_history_group(sessions: DataFrame) -> DataFrame:
+def purchase_history_group(sessions: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Purchases the user made in sessions that started strictly earlier.
 
+    ``keep`` names further session columns to carry along.
+
     Sessions starting at the same instant do not count each other; sessions
     without a user have 0.  The running totals come from
     ``ranking.earlier_total`` (day buckets), so a user with a huge number
     of sessions is never ordered in one task.
     """
-    starts = sessions.select("session_id", "user_id", "session_start_time", "purchase_count",
+    starts = sessions.select("session_id", "user_id", "session_start_time", *keep,
                              F.unix_micros("session_start_time").alias("_start"))
-    owned = starts.where(F.col("user_id").isNotNull())
+    owned = sessions.where(F.col("user_id").isNotNull()).select(
+        "user_id", F.unix_micros("session_start_time").alias("_start"), "purchase_count")
     prior = earlier_total(owned, "user_id", "_start", "purchase_count", "prior_purchases")
     out = starts.join(prior, ["user_id", "_start"], "left").select(
-        "session_id", "user_id", "session_start_time",
+        "session_id", "user_id", "session_start_time", *keep,
         F.coalesce(F.col("prior_purchases"), F.lit(0)).cast("long").alias("prior_purchases"))
     return out.withColumn("purchase_history_group", C.purchase_history_label("prior_purchases"))

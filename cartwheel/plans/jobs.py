@@ -12,6 +12,7 @@ executor recomputes from the stored copy, and no scan or shuffle is repeated.
 
 from __future__ import annotations
 
+import datetime as dt
 import logging
 
 from pyspark.errors import AnalysisException
@@ -19,8 +20,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartwheel.functions import columns as C
-from cartwheel.operators import (approx, catalog, cohorts, events, history, incremental,
-                                 measures, quality, reports, rfm, sessions, topics, users)
+from cartwheel.operators import (accounts, approx, baskets, catalog, cohorts, events, history, incremental, measures,
+                                 quality, reports, repurchase, retention, rfm, sessions, topics, users)
 from cartwheel.operators.ranking import global_row_number
 from cartwheel.session import scratch_path
 from cartwheel.sources import landing, tables
@@ -43,10 +44,14 @@ def raw_events(spark: SparkSession, root: str) -> DataFrame:
     return tables.read_raw_events(spark, root)
 
 
-def build_facts(spark: SparkSession, root: str) -> DataFrame:
-    """Event facts over the raw log, stored once and reread."""
-    facts = events.event_facts(events.clean_events(raw_events(spark, root)))
-    return stored(spark, facts, "event-facts")
+def facts_once(spark: SparkSession, root: str) -> DataFrame:
+    """Event facts over the raw log for a job that reads them once: nothing is stored."""
+    return events.event_facts(events.clean_events(raw_events(spark, root)))
+
+
+def build_facts(spark: SparkSession, root: str, columns: list[str] = events.FACT_COLUMNS) -> DataFrame:
+    """The named columns of the event facts, stored once and reread."""
+    return stored(spark, facts_once(spark, root).select(*columns), "event-facts")
 
 
 def build_sessions(spark: SparkSession, facts: DataFrame) -> DataFrame:
@@ -147,14 +152,12 @@ def sessionize(spark: SparkSession, root: str) -> DataFrame:
 
 def session_labels(spark: SparkSession, root: str) -> DataFrame:
     """Converting flag, quality tier and length bucket per session."""
-    facts = build_facts(spark, root)
-    return sessions.session_labels(sessions.sessionize(facts))
+    return sessions.session_labels(_sessions(spark, root))
 
 
 def purchase_history_group(spark: SparkSession, root: str) -> DataFrame:
     """Each session labelled by its user's purchases in earlier sessions."""
-    facts = build_facts(spark, root)
-    return sessions.purchase_history_group(sessions.sessionize(facts))
+    return sessions.purchase_history_group(_sessions(spark, root))
 
 
 # ---------------------------------------------------------------------------
@@ -162,12 +165,12 @@ def purchase_history_group(spark: SparkSession, root: str) -> DataFrame:
 
 def category_dimension(spark: SparkSession, root: str) -> DataFrame:
     """One row per category id with its code and four levels."""
-    return catalog.category_dimension(build_facts(spark, root))
+    return catalog.category_dimension(facts_once(spark, root))
 
 
 def product_attribute_counts(spark: SparkSession, root: str) -> DataFrame:
     """Facts per (product, brand, category id)."""
-    return catalog.product_attribute_counts(build_facts(spark, root))
+    return catalog.product_attribute_counts(facts_once(spark, root))
 
 
 def product_dimension(spark: SparkSession, root: str) -> DataFrame:
@@ -243,7 +246,7 @@ def events_wide(spark: SparkSession, root: str) -> DataFrame:
 # Reports over sessions
 
 def _sessions(spark: SparkSession, root: str) -> DataFrame:
-    return sessions.sessionize(build_facts(spark, root))
+    return sessions.sessionize(build_facts(spark, root, sessions.INPUT_COLUMNS))
 
 
 def funnel_summary(spark: SparkSession, root: str) -> DataFrame:
@@ -279,9 +282,9 @@ def conversion_by_lifecycle(spark: SparkSession, root: str) -> DataFrame:
 
 def conversion_by_purchase_history(spark: SparkSession, root: str) -> DataFrame:
     """Session conversion by the user's purchases before each session."""
-    sess = build_sessions(spark, build_facts(spark, root))
-    groups = sessions.purchase_history_group(sess).select("session_id", "purchase_history_group")
-    return reports.conversion_by_purchase_history(sess.join(groups, "session_id"))
+    sess = stored(spark, _sessions(spark, root), "sessions")
+    return reports.conversion_by_purchase_history(
+        sessions.purchase_history_group(sess, keep=("purchase_count", "total_revenue")))
 
 
 def session_measures_by_day(spark: SparkSession, root: str) -> DataFrame:
@@ -303,13 +306,12 @@ def daily_kpis(spark: SparkSession, root: str) -> DataFrame:
 
 def session_split_stats(spark: SparkSession, root: str) -> DataFrame:
     """How often raw session ids are split, and the longest raw span."""
-    facts = build_facts(spark, root)
-    return reports.session_split_stats(facts, sessions.event_gaps(facts))
+    return reports.session_split_stats(sessions.split_points(facts_once(spark, root)))
 
 
 def shared_session_ids(spark: SparkSession, root: str) -> DataFrame:
     """Raw session ids used by several users."""
-    return reports.shared_session_ids(build_facts(spark, root))
+    return reports.shared_session_ids(facts_once(spark, root))
 
 
 def revenue_conservation(spark: SparkSession, root: str) -> DataFrame:
@@ -625,10 +627,9 @@ def refresh_event_facts(spark: SparkSession, batch_raw: DataFrame, path: str,
         mark = incremental.high_water_mark(spark.read.parquet(path), "event_date")
     except AnalysisException:  # no stored table yet: load everything
         mark = None
-    facts = events.event_facts(events.clean_events(batch_raw))
     first = incremental.first_redone_day(mark, lookback_days)
-    tables.replace_days_since(incremental.since_high_water(facts, first, "event_date"), path, "event_date",
-                              first, ["event_time"])
+    facts = events.event_facts(events.clean_events(batch_raw, since=first))
+    tables.replace_days_since(facts, path, "event_date", first, ["event_time"])
 
 
 def incremental_event_facts(spark: SparkSession, root: str) -> DataFrame:
@@ -644,9 +645,17 @@ def incremental_event_facts(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(path).select(*events.FACT_COLUMNS)
 
 
-def _all_facts(spark: SparkSession, root: str) -> DataFrame:
-    batch = raw_events(spark, root).unionByName(landed_rows(spark, root))
-    return stored(spark, events.event_facts(events.clean_events(batch)), "event-facts")
+def raw_with_landed(spark: SparkSession, root: str) -> DataFrame:
+    """The raw log with the rows of all landed files."""
+    return raw_events(spark, root).unionByName(landed_rows(spark, root))
+
+
+def _latest_facts(spark: SparkSession, root: str) -> DataFrame:
+    """Facts of the latest day only; the brand rule still sees every day."""
+    batch = raw_with_landed(spark, root)
+    bad = stored(spark, events.multi_brand_product_ids(batch), "multi-brand-products")
+    day = events.latest_clean_day(batch, bad)
+    return stored(spark, events.event_facts(events.clean_events(batch, since=day, bad=bad)), "event-facts")
 
 
 def _merged_categories(spark: SparkSession, root: str, facts: DataFrame) -> DataFrame:
@@ -658,7 +667,7 @@ def _merged_categories(spark: SparkSession, root: str, facts: DataFrame) -> Data
 
 def upsert_categories(spark: SparkSession, root: str) -> DataFrame:
     """The latest day's categories merged into the stored category dimension."""
-    merged = _merged_categories(spark, root, _all_facts(spark, root))
+    merged = _merged_categories(spark, root, _latest_facts(spark, root))
     out = stored(spark, merged, "dim-categories")
     _report_checks("upsert_categories", quality.category_checks(out))
     return out.select(*catalog.CATEGORY_COLUMNS)
@@ -666,7 +675,7 @@ def upsert_categories(spark: SparkSession, root: str) -> DataFrame:
 
 def upsert_products(spark: SparkSession, root: str) -> DataFrame:
     """The latest day's products merged into the stored product dimension (new layout)."""
-    facts = _all_facts(spark, root)
+    facts = _latest_facts(spark, root)
     categories = stored(spark, _merged_categories(spark, root, facts), "dim-categories")
     day = incremental.latest_day(facts, "event_date")
     batch = catalog.product_dimension(day, categories)
@@ -742,3 +751,86 @@ def session_measures_by_value_bin(spark: SparkSession, root: str) -> DataFrame:
     """Session conversion, revenue and funnel rates by the owner's order value and lifetime revenue."""
     _, sess, _, _, customers = build_customers(spark, root)
     return reports.session_measures_by_value_bin(sess, customers)
+
+
+# ---------------------------------------------------------------------------
+# Repair after late files
+
+def backfill_late_events(spark: SparkSession, root: str) -> DataFrame:
+    """Stored facts repaired with late rows that the incremental load left out.
+
+    The table then equals a full build over the raw log and all landed rows.
+    The rows added and removed are logged per changed day.
+    """
+    from cartwheel.plans.refresh import repair_event_facts
+    log_rows = raw_with_landed(spark, root)
+    path = _facts_at(spark, raw_events(spark, root), "fct-events")
+    refresh_event_facts(spark, log_rows, path)
+    full = stored(spark, events.event_facts(events.clean_events(log_rows)), "event-facts")
+    for day in repair_event_facts(spark, full, path).collect():  # a row per changed day
+        log.info("%s: %d rows added, %d removed", *day)
+    return spark.read.parquet(path).select(*events.FACT_COLUMNS)
+
+
+# ---------------------------------------------------------------------------
+# Keeping customers, and what they buy together
+
+def abandoned_carts(spark: SparkSession, root: str) -> DataFrame:
+    """Products left in the cart, with price, category and the user's segment, for reminders."""
+    facts, _, _, _, customers = build_customers(spark, root)
+    return retention.abandoned_carts(facts, catalog.product_dimension(facts), customers)
+
+
+def repeat_purchase_cohorts(spark: SparkSession, root: str) -> DataFrame:
+    """Share of each month's first-time buyers who buy again in every later month."""
+    facts = build_facts(spark, root, ["event_date", "user_id", "is_purchase", "revenue"])
+    return retention.repeat_purchase_cohorts(facts)
+
+
+def retention_targets(spark: SparkSession, root: str) -> DataFrame:
+    """Customers at risk, with their value and favourite category, for retention offers."""
+    facts, _, profiles = build_profiles(spark, root)
+    return retention.retention_targets(facts, catalog.product_dimension(facts), profiles, rfm.rfm_segments(profiles))
+
+
+def purchase_prediction(spark: SparkSession, root: str, horizon: int = 60) -> DataFrame:
+    """Chance that a customer buys within ``horizon`` days, tested on the log's last days.
+
+    The model learns from the log as it stood ``horizon`` days before its end;
+    ``bought_again`` tells what happened since.
+    """
+    raw = raw_events(spark, root)
+    end = raw.agg(C.utc_date(F.max("event_time"))).first()[0] or dt.date(1970, 12, 31)  # any day for an empty log
+    cut = end - dt.timedelta(days=horizon)
+    next_day = cut + dt.timedelta(days=1)
+    before = raw.where(F.col("event_time") < F.lit(f"{next_day} 00:00:00+00:00").cast("timestamp"))
+    past = stored(spark, events.event_facts(events.clean_events(before)).select(
+        "event_date", "user_id", "is_purchase"), "past-events")
+    later = events.event_facts(events.clean_events(raw, since=next_day))
+    return repurchase.with_outcome(repurchase.repurchase_chance(past, cut, horizon),
+                                   repurchase.buyers_after(later, cut))
+
+
+def bought_together(spark: SparkSession, root: str) -> DataFrame:
+    """Pairs of products bought in the same session, and how far above chance, for cross-selling."""
+    gapped = sessions.event_gaps(build_facts(spark, root, sessions.INPUT_COLUMNS))
+    return baskets.bought_together(stored(spark, baskets.baskets(gapped), "baskets"))
+
+
+def brand_share_by_category(spark: SparkSession, root: str) -> DataFrame:
+    """Each brand's share of the revenue of its level-1 category."""
+    facts = build_facts(spark, root, ["product_id", "brand", "category_id", "category_code", "revenue"])
+    return reports.brand_share_by_category(facts, catalog.product_dimension(facts))
+
+
+def session_owner_mismatch(spark: SparkSession, root: str) -> DataFrame:
+    """Sessions with several users: the owner, each other user, and whether that one is left without sessions."""
+    gapped = sessions.event_gaps(build_facts(spark, root, sessions.INPUT_COLUMNS))
+    return accounts.session_owner_mismatch(stored(spark, accounts.session_users(gapped), "session-users"))
+
+
+def linked_users(spark: SparkSession, root: str) -> DataFrame:
+    """User accounts grouped by shared sessions, so that one shopper counts as one customer."""
+    facts = events.event_facts(events.clean_events(raw_with_landed(spark, root)))
+    return accounts.linked_users(stored(spark, facts.select(
+        "user_session", "user_id", "is_purchase", "revenue"), "event-facts"))

@@ -139,10 +139,14 @@ def replace_days_since(batch: DataFrame, path: str, day_col: str, first_day=None
     if not before:
         return
     after = files()
+    empty_days(spark, path, day_col, [day for day, name in before.items() if after.get(day) == name])
+
+
+def empty_days(spark: SparkSession, path: str, day_col: str, days: list) -> None:
+    """Overwrite the given day partitions with no rows."""
     empty = spark.createDataFrame([], spark.read.parquet(path).drop(day_col).schema)
-    for day, name in before.items():
-        if after.get(day) == name:
-            empty.write.mode("overwrite").parquet(f"{path}/{day_col}={day}")
+    for day in days:
+        empty.write.mode("overwrite").parquet(f"{path}/{day_col}={day}")
 
 
 def append_events(df: DataFrame, path: str) -> None:
