@@ -1,4 +1,4 @@
-"""Steps that the text operators share: bounded batches, stored steps, connected components."""
+"""Steps that the text operators share: bounded batches and stored steps."""
 
 from __future__ import annotations
 
@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from cartwheel.session import checkpoint_root, scratch_path
+from cartwheel.session import scratch_path
 
 #: Bytes of text that one step of a task holds as arrays.
 PIECE_BYTES = 8 << 20
@@ -49,36 +49,6 @@ def held_out(column: str, parts: int, part: int) -> F.Column:
     return F.coalesce(F.crc32(F.col(column).cast("string")) % parts == part, F.lit(False))
 
 
-def components(edges: DataFrame) -> DataFrame:
-    """Connected components of an undirected graph: ``(node, component)``, the least node of each.
-
-    ``edges`` has the long columns ``a`` and ``b``.  Alternates the two star
-    contractions until nothing changes: every node first points its larger
-    neighbours at the least node it knows, then its smaller ones.  The number
-    of edges never grows, and a hub's neighbours are joined by key, so a large
-    component is spread over tasks.
-    """
-    checkpoint_root(edges.sparkSession)
-    edges = edges.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
-    edges = edges.distinct().checkpoint()
-    before = None
-    while True:
-        both = edges.select("a", "b").union(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        least = both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("m"))
-        large = (both.where("b > a").join(least, "a").select(F.col("b").alias("a"), F.col("m").alias("b"))
-                 .where("a <> b").distinct())
-        least = large.groupBy("a").agg(F.min("b").alias("m"))
-        edges = (large.join(least, "a").select(F.greatest("b", "m").alias("a"), F.least("b", "m").alias("b"))
-                 .union(least.select("a", F.col("m").alias("b")))
-                 .where("a <> b").distinct().checkpoint())
-        now = edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
-        if now == before:
-            break
-        before = now
-    nodes = edges.select(F.col("a").alias("node"), F.col("b").alias("component"))
-    return nodes.union(edges.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct())
-
-
 def map_texts(docs: DataFrame, measure: Callable[[pa.Array], dict[str, pa.Array]], schema: str,
               keep: list[str] | None = None, text_column: str = "text") -> DataFrame:
     """Add columns that ``measure`` derives from the texts of a bounded piece of rows.
