@@ -3,17 +3,22 @@
 One sees only the text (its symbols, case and repetition), the other only what is
 known about the page (source, language, length and layout).  Both start from the
 labelled rows.  In every round each labels the unlabelled rows it is surest of,
-and the *other* one learns from them.  At the end both are calibrated on labelled
+and the *other* one learns from them.  All unlabelled rows take part: they stay in
+Spark, which returns sums over them, and a row's labels follow from the views of
+the rounds before, so none are stored.  At the end both are calibrated on labelled
 rows that neither has learned from, and the calibrated views are combined.
 The result is a linear expression, so scoring all documents needs no Python.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -26,6 +31,14 @@ TEXT = ["word_length", "symbol_share", "upper_share", "digit_share", "mark_share
 SLOTS = 24
 PAGE = (["log_chars", "log_line_words", "dup_line_share"]
         + [f"{name}_{k}" for name in ("source", "lang") for k in range(SLOTS)])
+FEATURES = TEXT + PAGE
+#: Columns of each view in a matrix of all features, and the view it learns from.
+SIDES = {"text": slice(0, len(TEXT)), "page": slice(len(TEXT), len(FEATURES))}
+OTHER = {"text": "page", "page": "text"}
+#: Steps in which sureness is counted, and how many of them make a factor of e.
+LEVELS, FINE = 1_000, 200
+#: Partitions whose sums are added up without a further stage.
+FEW_PARTS = 256
 
 
 @dataclass
@@ -36,8 +49,8 @@ class View:
     weights: np.ndarray
     base: float
 
-    def logit(self, rows: pd.DataFrame) -> np.ndarray:
-        return rows[self.features].to_numpy(float) @ self.weights + self.base
+    def logit(self, x: np.ndarray) -> np.ndarray:
+        return x @ self.weights + self.base
 
     def column(self) -> Column:
         total = F.lit(self.base)
@@ -69,39 +82,143 @@ def fit_logistic(x: np.ndarray, y: np.ndarray, ridge: float = 1.0) -> tuple[np.n
     return weights, float(w[-1] - weights @ mean)
 
 
-def co_train(labelled: pd.DataFrame, unlabelled: pd.DataFrame, rounds: int = 5, share: float = 0.05,
-             sure: float = 0.95) -> tuple[View, View, np.ndarray]:
+@dataclass
+class Round:
+    """The views of a round, and the least logit with which each passed on a bad and a good row."""
+
+    views: dict[str, View]
+    least: dict[str, tuple[float, float]]
+
+
+def passed_on(x: np.ndarray, rounds: list[Round], side: str) -> np.ndarray:
+    """The label that each row got from the view of ``side`` when first chosen; -1 for none yet."""
+    label = np.full(len(x), -1)
+    for turn in rounds:
+        logit, (bad, good) = turn.views[side].logit(x[:, SIDES[side]]), turn.least[side]
+        label = np.where(label >= 0, label, np.where(logit >= good, 1, np.where(logit <= -bad, 0, -1)))
+    return label
+
+
+def _total(pool: DataFrame, measure: Callable[[np.ndarray], np.ndarray]) -> np.ndarray | None:
+    """The sum of the vectors that ``measure`` returns for matrices of rows; None without rows."""
+
+    def of_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found = [measure(np.column_stack([c.to_numpy(zero_copy_only=False) for c in batch.columns]))
+                 for batch in batches if batch.num_rows]
+        if found:
+            yield pa.RecordBatch.from_arrays([pa.array([TaskContext.get().partitionId()]),
+                                              pa.array([sum(found).tobytes()], pa.binary())], ["part", "total"])
+
+    def of_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # in a fixed order, as sums of floats depend on it
+        rows = sorted((r["part"], r["total"]) for batch in batches for r in batch.to_pylist())
+        if rows:
+            total = sum(np.frombuffer(data) for _, data in rows)
+            yield pa.RecordBatch.from_arrays([pa.array([rows[0][0]]), pa.array([total.tobytes()], pa.binary())],
+                                             ["part", "total"])
+
+    schema = "part long, total binary"
+    rows = pool.mapInArrow(of_rows, schema)
+    if pool.rdd.getNumPartitions() > FEW_PARTS:
+        rows = rows.repartition(8).mapInArrow(of_parts, schema)
+    rows = rows.collect()
+    return sum(np.frombuffer(r.total) for r in sorted(rows, key=lambda r: r.part)) if rows else None
+
+
+def _slopes(z: np.ndarray, y: np.ndarray, w: np.ndarray) -> np.ndarray:
+    """First and second derivatives of the logistic loss, end to end."""
+    p = _sigmoid(z @ w)
+    return np.append(z.T @ (p - y), (z * (p * (1 - p))[:, None]).T @ z)
+
+
+def _levels(logit: np.ndarray, sure: float) -> np.ndarray:
+    """Counts of rows by how far their logit lies beyond ``sure``; those below it come first."""
+    level = np.floor(np.log(np.maximum(logit, 1e-9) / sure) * FINE) + 1
+    return np.bincount(np.clip(level, 0, LEVELS).astype(int), minlength=LEVELS + 1)
+
+
+def _least(counts: np.ndarray, share: float, sure: float) -> tuple[float, float]:
+    """The logit from which on lie ``share`` of the counted rows, or all sure ones if fewer; and their number."""
+    surer = np.cumsum(counts[:0:-1])[::-1]
+    enough = np.flatnonzero(surer >= max(1, np.ceil(share * counts.sum())))
+    level = enough[-1] if len(enough) else 0
+    return sure * float(np.exp(level / FINE)), float(surer[level])
+
+
+def co_train(labelled: pd.DataFrame, unlabelled: DataFrame, rounds: int = 5, share: float = 0.05,
+             sure: float = 0.95, ridge: float = 1.0) -> tuple[View, View, np.ndarray]:
     """The text view, the page view, and the weights (intercept, text, page) that combine them.
 
     ``labelled`` has a column ``quality`` of 0 and 1.  In each round a view passes
-    on at most ``share`` of the unlabelled rows, and only those of which it is
-    ``sure``; each row is passed on once.
+    on the surest ``share`` of the unlabelled rows of each class, with all that are
+    as sure as the last of them, and only rows of which it is ``sure``; each row is
+    passed on once.  The rows passed on to a view weigh at most as much as the
+    labelled ones together, so that many guesses don't outvote what is known.
     """
     order = np.random.default_rng(3).permutation(len(labelled))
-    held, taught = labelled.iloc[order[:len(order) // 4]], labelled.iloc[order[len(order) // 4:]]
-    sides = {"text": TEXT, "page": PAGE}
-    lessons = {side: [taught] for side in sides}
-    free = {side: unlabelled for side in sides}
-    views = {}
-    for turn in range(rounds + 1):
-        for side, features in sides.items():
-            rows = pd.concat(lessons[side])
-            views[side] = View(features, *fit_logistic(rows[features].to_numpy(float), rows["quality"].to_numpy(float)))
-        if turn == rounds or not len(unlabelled):
+    x, y = labelled[FEATURES].to_numpy(float)[order], labelled["quality"].to_numpy(float)[order]
+    kept = len(order) // 4
+    held, known, taught, lesson = x[:kept], y[:kept], x[kept:], y[kept:]
+    unlabelled = unlabelled.select(*FEATURES)
+    sums = _total(unlabelled, lambda x: np.concatenate([[len(x)], x.sum(0), (x * x).sum(0)]))
+    if sums is None:
+        sums, rounds = np.zeros(1 + 2 * len(FEATURES)), 0
+    sums = sums + np.concatenate([[len(taught)], taught.sum(0), (taught * taught).sum(0)])
+    mean, square = sums[1:].reshape(2, -1) / sums[0]
+    spread = np.sqrt(np.maximum(square - mean ** 2, 0))
+    spread[spread < 1e-6] = np.inf
+    border = float(np.log(sure / (1 - sure)))
+
+    def scaled(x: np.ndarray, side: str) -> np.ndarray:
+        at = SIDES[side]
+        return np.column_stack([(x[:, at] - mean[at]) / spread[at], np.ones(len(x))])
+
+    w = {side: np.zeros(at.stop - at.start + 1) for side, at in SIDES.items()}
+    given = dict.fromkeys(SIDES, 0.0)
+    past: list[Round] = []
+    while True:
+        for _ in range(25):
+            def slopes(x: np.ndarray, past=tuple(past), w=dict(w)) -> np.ndarray:
+                found = []
+                for side in SIDES:
+                    label = passed_on(x, past, OTHER[side])
+                    found.append(_slopes(scaled(x[label >= 0], side), label[label >= 0], w[side]))
+                return np.concatenate(found)
+            more = _total(unlabelled, slopes) if past else np.zeros(sum(len(v) + len(v) ** 2 for v in w.values()))
+            largest = 0.0
+            for side in SIDES:
+                n = len(w[side])
+                own, more = more[:n + n * n], more[n + n * n:]
+                both = (_slopes(scaled(taught, side), lesson, w[side])
+                        + own * min(1, len(taught) / max(1, given[OTHER[side]])))
+                ease = np.append(np.full(n - 1, ridge), 1e-3)
+                step = np.clip(np.linalg.solve(both[n:].reshape(n, n) + np.diag(ease), both[:n] + ease * w[side]), -3, 3)
+                w[side] = w[side] - step
+                largest = max(largest, float(np.abs(step).max()))
+            if largest < 1e-2:
+                break
+        views = {}
+        for side, at in SIDES.items():
+            weights = w[side][:-1] / spread[at]
+            views[side] = View(FEATURES[at], weights, float(w[side][-1] - weights @ mean[at]))
+        if len(past) == rounds:
             break
-        for side, other in (("text", "page"), ("page", "text")):
-            p = _sigmoid(views[side].logit(free[side]))
-            confidence = np.maximum(p, 1 - p)
-            # the surest rows of each class, in the proportion in which the view finds them
-            chosen = np.zeros(len(p), bool)
-            for label in (p >= 0.5, p < 0.5):
-                ranked = np.flatnonzero(label & (confidence >= sure))
-                ranked = ranked[np.argsort(-confidence[ranked], kind="stable")]
-                chosen[ranked[:int(np.ceil(share * label.sum()))]] = True
-            lessons[other].append(free[side][chosen].assign(quality=(p[chosen] >= 0.5).astype(int)))
-            free[side] = free[side][~chosen]
-    both = np.column_stack([views[side].logit(held) for side in sides])
-    weights, base = fit_logistic(np.clip(both, -12, 12), held["quality"].to_numpy(float))
+
+        def sureness(x: np.ndarray, past=tuple(past), views=views) -> np.ndarray:
+            found = []
+            for side, at in SIDES.items():
+                logit = views[side].logit(x[passed_on(x, past, side) < 0][:, at])
+                found += [_levels(-logit[logit < 0], border), _levels(logit[logit >= 0], border)]
+            return np.concatenate(found).astype(float)
+        counts = _total(unlabelled, sureness).reshape(len(SIDES), 2, -1)
+        least = {}
+        for side, of_side in zip(SIDES, counts, strict=True):
+            (bad, n_bad), (good, n_good) = (_least(c, share, border) for c in of_side)
+            least[side] = bad, good
+            given[side] += n_bad + n_good
+        past.append(Round(views, least))
+    both = np.column_stack([views[side].logit(held[:, at]) for side, at in SIDES.items()])
+    weights, base = fit_logistic(np.clip(both, -12, 12), known)
     return views["text"], views["page"], np.append(base, weights)
 
 
@@ -120,8 +237,8 @@ def score_quality(docs: DataFrame, labels: DataFrame, sample_rows: int = 10_000,
     """``doc_id, text_score, page_score, score, kept`` for each row of ``docs``.
 
     All scores are probabilities that a document is good; ``kept`` holds from
-    ``threshold`` on.  Learns from at most ``sample_rows`` labelled and as many
-    unlabelled rows, chosen by a hash of their id.  Without labels of both kinds
+    ``threshold`` on.  Learns from at most ``sample_rows`` labelled rows, chosen by a
+    hash of their id, and from all unlabelled ones.  Without labels of both kinds
     every score is NULL and every document is kept.  NULL texts, sources,
     languages and lengths are values like others.
     """
@@ -133,7 +250,7 @@ def score_quality(docs: DataFrame, labels: DataFrame, sample_rows: int = 10_000,
         none = F.lit(None).cast("double")
         return rows.select("doc_id", none.alias("text_score"), none.alias("page_score"), none.alias("score"),
                            F.lit(True).alias("kept"))
-    unlabelled = rows.join(known, "doc_id", "left_anti").orderBy(*pick).limit(sample_rows).toPandas()
+    unlabelled = stored(rows.join(known, "doc_id", "left_anti").select(*FEATURES), "unlabelled-pages")
     text, page, (base, of_text, of_page) = co_train(labelled, unlabelled)
 
     def probability(logit: Column) -> Column:

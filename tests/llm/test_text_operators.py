@@ -180,6 +180,18 @@ def test_co_trained_scores_tell_junk_from_prose(spark):
     assert quality_classifier.score_quality(docs, labels.limit(0)).where("kept").count() == 162
 
 
+def test_co_training_learns_from_every_unlabelled_row(spark):
+    # junk of a source without labels, and last in the order in which rows are sampled
+    order = [r.id for r in spark.range(600).selectExpr("id", "xxhash64(id) as h").orderBy("h").collect()]
+    labelled, good, junk = order[:160], order[160:540], order[540:]
+    bad = {*labelled[::4], *junk}
+    texts = [" ".join(f"{w[:-1]}#" if i in bad else w for w in prose(i, 60).split()) for i in range(600)]
+    docs = table(spark, texts, sources=dict.fromkeys(junk, "farm"))
+    labels = spark.createDataFrame([(i, int(i not in bad), 0) for i in labelled], "doc_id long, quality int, toxic int")
+    page = dict(rows(quality_classifier.score_quality(docs, labels, sample_rows=160), "doc_id", "page_score"))
+    assert max(page[i] for i in junk) < min(page[i] for i in good)
+
+
 def test_language_of_unseen_texts(spark):
     sounds = {"aa": "lomi ra tesu", "bb": "krzt grodz wyk", "cc": "öster åsk blå"}
     rng = np.random.default_rng(1)
