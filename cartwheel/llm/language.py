@@ -205,7 +205,13 @@ def identify_language(docs: DataFrame, model: LanguageModel | None, keep: list[s
 
 
 def keep_known_languages(docs: DataFrame) -> DataFrame:
-    """``docs`` without the texts whose language is ``und``; learns from their own labels."""
+    """``docs`` without the texts whose language is ``und``; learns from their own labels.
+
+    If no text has a label, all stay but those that are NULL or have no letter.
+    """
+    model = fit_language_model(docs)
+    if model is None:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
     row = F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row")
-    found = identify_language(docs.select(row, "text"), fit_language_model(docs), keep=["row"])
+    found = identify_language(docs.select(row, "text"), model, keep=["row"])
     return found.where(F.col("lang_pred") != UNKNOWN).select("row.*")

@@ -209,6 +209,11 @@ def test_language_of_unseen_texts(spark):
     assert language.fit_language_model(table(spark, texts)) is None
 
 
+def test_texts_without_any_language_label_stay(spark):
+    kept = language.keep_known_languages(table(spark, ["some words", "blå", None, "", "123 !?"]))
+    assert rows(kept, "doc_id") == [(0,), (1,)]
+
+
 def edits(a, b):
     row = range(len(b) + 1)
     for i, x in enumerate(a, 1):
