@@ -14,7 +14,6 @@ are searched in the bytes of many texts at once.
 from __future__ import annotations
 
 import base64
-import binascii
 import hashlib
 import re
 import zlib
@@ -39,6 +38,14 @@ _TRACES = [b"password", b"passwd", b"secret", b"token", b"apikey", b"api_key", b
 _LONG_HEX = re.compile(r"[0-9a-f]{24,}")
 _ESCAPE = re.compile(r"%[0-9A-Fa-f]{2}(?:%[0-9A-Fa-f]{2})*|(?:\\u[0-9A-Fa-f]{4})+|(?:\\x[0-9A-Fa-f]{2})+")
 _BASE64 = re.compile(r"[A-Za-z0-9+/_-]{16,}={0,2}")
+#: Characters of encoded runs of any kind.
+_ENCODED = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_-=%\\"
+#: Readable UTF-8 inside decoded bytes, from the length of the shortest secret on.
+_READABLE = re.compile(
+    rb"(?:[\t\n\r\x20-\x7e]|[\xc2-\xdf][\x80-\xbf]|\xe0[\xa0-\xbf][\x80-\xbf]|[\xe1-\xec\xee\xef][\x80-\xbf]{2}"
+    rb"|\xed[\x80-\x9f][\x80-\xbf]|\xf0[\x90-\xbf][\x80-\xbf]{2}|[\xf1-\xf3][\x80-\xbf]{3}|\xf4[\x80-\x8f][\x80-\xbf]{2}){12,}")
+#: How gzip and zlib streams start.
+_PACKED = re.compile(rb"\x1f\x8b\x08|\x78[\x01\x5e\x9c\xda]")
 #: Characters of an unpacked stream that are scanned at once, and how far neighbours overlap.
 _CHUNK, _OVERLAP = 1 << 20, 1 << 12
 
@@ -86,41 +93,54 @@ def _unescape(text: str, low: list[int], high: list[int]) -> Iterator[tuple[str,
 
 
 def _unpack(data: bytes) -> Iterator[str]:
-    """The text of a zlib or gzip stream in overlapping chunks; nothing if it is neither."""
-    reader, kept = zlib.decompressobj(47), ""
+    """The text of a zlib or gzip stream in overlapping chunks; nothing if it is neither.
+
+    An encoded run that a chunk's end cuts is also in the next chunk, from its first
+    character on, so some chunk holds it whole.
+    """
+    reader, held, due = zlib.decompressobj(47), [], False
     try:
         while data and not reader.eof:
             part = reader.decompress(data, _CHUNK)
             data = reader.unconsumed_tail
             if part:
-                yield kept + (text := part.decode("utf-8", "replace"))
-                kept = text[-_OVERLAP:]
+                held.append(part.decode("utf-8", "replace"))
+                tail = len(held[-1]) - len(held[-1].rstrip(_ENCODED))
+                due = tail == len(held[-1])
+                if not due:
+                    text = "".join(held)
+                    yield text
+                    held = [text[-max(tail, _OVERLAP):]]
             elif not data:
                 break
     except zlib.error:
-        return
+        pass
+    if due:
+        yield "".join(held)
 
 
 def _decode_runs(text: str, low: list[int], high: list[int]) -> Iterator[tuple[str, list[int], list[int]]]:
-    """What each base64 run holds: readable text, or a compressed stream of it."""
+    """What each base64 run holds: readable text, or a compressed stream of it.
+
+    A run may start with something else, such as the path of a URL.  Groups of four
+    characters decode by themselves, so the four alignments of a run cover every
+    part of it, wherever that starts.
+    """
     for match in _BASE64.finditer(text):
         run = match[0].rstrip("=").replace("-", "+").replace("_", "/")
-        start = match.start()
-        try:
-            data = base64.b64decode(run + "=" * (-len(run) % 4), validate=True)
-        except binascii.Error:
-            continue
-        if data[:2] == b"\x1f\x8b" or data[:1] == b"\x78":
-            for part in _unpack(data):
-                yield part, [low[start]] * len(part), [high[match.end() - 1]] * len(part)
-        try:
-            plain = data.decode("utf-8")
-        except UnicodeDecodeError:
-            continue
-        if all(c.isprintable() or c in "\r\n\t" for c in plain):
-            at = np.cumsum([0] + [len(c.encode()) for c in plain]).tolist()
-            yield (plain, [low[start + i * 4 // 3] for i in at[:-1]],
-                   [high[min(start + (i * 4 + 2) // 3, start + len(run)) - 1] for i in at[1:]])
+        for shift in range(4):
+            part = run[shift:len(run) - ((len(run) - shift) % 4 == 1)]
+            data, start = base64.b64decode(part + "=" * (-len(part) % 4)), match.start() + shift
+            for packed in _PACKED.finditer(data):
+                if packed.start() % 3 == 0:
+                    first = low[start + packed.start() * 4 // 3]
+                    for inner in _unpack(data[packed.start():]):
+                        yield inner, [first] * len(inner), [high[match.end() - 1]] * len(inner)
+            for found in _READABLE.finditer(data):
+                plain = found[0].decode("utf-8")
+                at = (found.start() + np.cumsum([0] + [len(c.encode()) for c in plain])).tolist()
+                yield (plain, [low[start + i * 4 // 3] for i in at[:-1]],
+                       [high[min(start + (i * 4 + 2) // 3, start + len(part)) - 1] for i in at[1:]])
 
 
 def find_secrets(text: str) -> tuple[list[tuple[int, int, str]], set[tuple[int, int, str]]]:

@@ -141,6 +141,25 @@ def test_secrets_are_found_at_any_depth_and_masked(spark, odd_texts):
     assert text[k] == 'é <assign>" <access> <hex>' and text[0] is None and text[7] == texts[7]
 
 
+def test_encoded_secrets_are_found_behind_other_characters():
+    run = base64.b64encode(b"password=hunter2222").decode()  # made up
+    for before in ("https://host.test/r/", "https://host.test/ab/", "x-", "abc_", "/q", "id/7/token-"):
+        text = f"see {before}{run} there"
+        start = text.index(run)
+        assert any(a == start and b >= start + len(run) - 2 for a, b, _ in secrets.find_secrets(text)[1]), before
+        packed = base64.b64encode(zlib.compress(b"password=hunter2222")).decode()
+        assert secrets.find_secrets(f"see {before}{packed} there")[1], before
+
+
+@pytest.mark.parametrize("size", [6_000, 3_000_000])
+def test_encoded_runs_across_chunks_are_read_whole(size):
+    # a made-up password at the end of a long encoded run that starts before a chunk's edge
+    inner = base64.b64encode(b"lorem " * (size // 6) + b"password=hunter2222").decode()
+    text = "word " * ((secrets._CHUNK - 5_000) // 5) + inner + " end"
+    parts = list(secrets._unpack(zlib.compress(text.encode())))
+    assert any(inner in part for part in parts)
+
+
 def test_statistics_match_plain_counts(spark, odd_texts):
     texts = odd_texts + ["a b\na b\n \n \nc", "x " * 40, "one two three four five | one two three four five # 9"]
     expected = []
