@@ -172,12 +172,13 @@ def learn_lexicon(sample: DataFrame, least_precision: float = 0.95, chance: floa
     found = (common.join(clean, "term", "left").fillna(0, ["good"])
              .where(F.col("bad") >= least_precision * (F.col("bad") + F.col("good"))).select("term", "bad").toPandas())
     support = dict(zip(found["term"], found["bad"], strict=True))
-    # a beginning gives way to a longer term that explains nearly all of its texts
+    # a beginning gives way to a longer term that explains nearly all of its texts, or to a shorter beginning;
+    # words stay beside their beginning, as only words are also found when misspelled
     kept: list[str] = []
     for term in sorted(support, key=lambda t: (len(t.rstrip("*")), t)):
         longer = [t for t in support if t != term and t.startswith(term.rstrip("*"))]
         if not term.endswith("*") or all(support[t] < 0.9 * support[term] for t in longer):
-            if not any(k.endswith("*") and term.startswith(k[:-1]) for k in kept):
+            if not term.endswith("*") or not any(k.endswith("*") and term.startswith(k[:-1]) for k in kept):
                 kept.append(term)
     return [t for t in kept if not t.endswith("*")], [t[:-1] for t in kept if t.endswith("*")]
 

@@ -276,6 +276,18 @@ def test_toxicity_of_unseen_texts(spark):
     assert out[3].n_quoted == 1 and out[3].score < out[1].score
 
 
+def test_misspelled_terms_are_found_beside_their_beginning(spark):
+    # a made-up insult, and other forms of it in a fifth of its texts
+    forms = ["blorgat"] * 4 + ["blorgats", "blorgatry", "blorgish"]
+    texts = [" ".join([*prose(k, 20).split(), *([forms[k // 4 % 7]] if k % 4 == 0 else []), "end"]) for k in range(600)]
+    labels = spark.createDataFrame([(k, 1, int(k % 4 == 0)) for k in range(600)], "doc_id long, quality int, toxic int")
+    model = toxicity.fit_toxicity_model(table(spark, texts), labels)
+    assert model.stems and "blorgat" in model.words
+    fresh = table(spark, ["you blrgat", "you blorgatish", "you there"])
+    out = toxicity.score_toxicity(fresh, model, keep=["doc_id"])
+    assert rows(out, "doc_id", "predicted") == [(0, 1), (1, 1), (2, 0)]
+
+
 def test_mix_reaches_targets_and_repeats(spark):
     sources = {i: [None, "a", "b", "ü"][i % 4 if i % 3 else 1] for i in range(600)}
     docs = table(spark, [None if i == 5 else prose(i, 5 + i % 40) for i in range(600)], sources=sources)
