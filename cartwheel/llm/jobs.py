@@ -10,8 +10,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartwheel.llm import (
+    collocations,
     language,
     language_model,
+    licenses,
     mixing,
     ngram_join,
     quality_classifier,
@@ -82,6 +84,19 @@ def document_secrets(spark: SparkSession, root: str) -> DataFrame:
     return secrets.secret_spans(read_table(spark, root, "documents"), keep=["doc_id"])
 
 
+def language_phrases(spark: SparkSession, root: str) -> DataFrame:
+    """The 2000 phrases of each language whose words belong together most closely."""
+    return collocations.collocations(read_table(spark, root, "documents"))
+
+
+def document_licenses(spark: SparkSession, root: str) -> DataFrame:
+    """Licenses that each document names or quotes, and where the names stand."""
+    found = licenses.license_notices(read_table(spark, root, "documents"), keep=["doc_id"])
+    return found.select("doc_id", "n_words", F.col("n_phrases").alias("n_base"), *[
+        F.col(c).cast("long") for c in ("first_word", "last_word")],
+        F.array_join("phrase_labels", ",").alias("base_labels"), F.array_join("labels", ",").alias("labels"), "score")
+
+
 def keep_known_languages(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Stage: documents without a recognisable language go."""
     return language.keep_known_languages(docs)

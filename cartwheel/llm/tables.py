@@ -21,10 +21,13 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
 
 
-def stored(df: DataFrame, name: str) -> DataFrame:
-    """Write a step to the shared checkpoint folder and read it back; lost executors lose nothing."""
+def stored(df: DataFrame, name: str, by: list[str] | None = None) -> DataFrame:
+    """Write a step to the shared checkpoint folder and read it back; lost executors lose nothing.
+
+    ``by`` names columns that get a folder for each value.
+    """
     path = scratch_path(df.sparkSession, name)
-    df.write.option("compression", "zstd").parquet(path)
+    df.write.option("compression", "zstd").partitionBy(*(by or [])).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
