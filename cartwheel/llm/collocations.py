@@ -137,17 +137,18 @@ def phrase_counts(shards: DataFrame, cycle: int, least: int, slots: int) -> tupl
     return frequent, named
 
 
-def _spell(table: Broadcast):
-    """Name the phrases whose slots are known, with the hashes of their parts."""
+def _spell(table: Broadcast, wanted: Broadcast, share: int):
+    """Name phrases whose slots are wanted, with the hashes of their parts, at one in ``share`` of their places."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        usable = np.frombuffer(table.value, np.uint8)
+        usable, asked = np.frombuffer(table.value, np.uint8), np.frombuffer(wanted.value, np.uint8)
         mask, seen = np.uint64(len(usable) - 1), np.zeros(0, np.uint64)
         for piece in pieces(batches):
             phrases = _Phrases(piece)
             starts = [at for _, at, _ in _growing(phrases, usable)]
             for size, at in enumerate(starts, 2):
                 ids = phrases.ids[size]
-                at = at[usable[ids[at] & mask] > 0]
+                at = at[asked[ids[at] & mask] > 0]
+                at = at[mix(ids[at] + at.astype(np.uint64)) % np.uint64(share) == 0]
                 at = at[np.unique(ids[at], return_index=True)[1]]
                 at = at[~np.isin(ids[at], seen)]
                 # what this task has named already; forgotten when it grows large
@@ -192,6 +193,31 @@ _NAMED = ("id long, lang string, phrase string, none long, heads array<long>, ta
           "inside array<long>")
 
 
+def _name(texts: DataFrame, frequent: DataFrame, slots_of: np.ndarray) -> DataFrame:
+    """Each frequent phrase once, with its count, text and parts.
+
+    Any task may meet a phrase.  So that not all name it, a first scan names phrases
+    at few of their places, and a second one those that it missed.
+    """
+    context = texts.sparkSession.sparkContext
+    table = context.broadcast(slots_of.tobytes())
+    parts, wanted, left = [], slots_of, frequent
+    for share in (16, 1):
+        asked = context.broadcast(wanted.tobytes())
+        named = texts.select("text", "lang").mapInArrow(_spell(table, asked, share), _NAMED)
+        parts.append(stored(named.dropDuplicates(["id"]).join(left, "id"), "phrases"))
+        asked.destroy()
+        left = left.join(parts[-1].select("id"), "id", "left_anti")
+        wanted = np.zeros(len(slots_of), np.uint8)
+        wanted[_slots(left, len(slots_of)).distinct().toArrow()["slot"].to_numpy()] = 1
+    table.destroy()
+    return parts[0].unionByName(parts[1])
+
+
+def _slots(counts: DataFrame, slots: int) -> DataFrame:
+    return counts.select(F.col("id").bitwiseAND(slots - 1).cast("int").alias("slot"))
+
+
 def collocations(docs: DataFrame, least: int = 30, top: int = 2000, absorbed_percent: int = 80,
                  shards: int = 3, slots: int = 1 << 24) -> DataFrame:
     """The ``top`` phrases of 2 to 4 words of each language, by how closely their words belong together.
@@ -214,10 +240,7 @@ def collocations(docs: DataFrame, least: int = 30, top: int = 2000, absorbed_per
     texts = stored(texts.where("text is not null"), "phrase-shards", ["shard"])
     frequent, slots_of = phrase_counts(texts, shards, least, slots)
     frequent = stored(frequent, "frequent-phrases")
-    table = docs.sparkSession.sparkContext.broadcast(slots_of.tobytes())
-    named = texts.select("text", "lang").mapInArrow(_spell(table), _NAMED).join(frequent, "id")
-    named = stored(named.dropDuplicates(["id"]), "phrases")
-    table.destroy()
+    named = _name(texts, frequent, slots_of)
 
     count = frequent.select(F.col("id").alias("_id"), F.col("n").alias("_n"))
     cuts = named.select("id", F.col("n").alias("a"), F.posexplode(F.arrays_zip("heads", "tails")).alias("k", "cut"))
