@@ -8,7 +8,7 @@ scalar subquery that Spark evaluates once and inlines as a literal.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartwheel.functions import columns as C
@@ -22,10 +22,10 @@ PROFILE_COLUMNS = [
 ]
 
 
-def user_activity(facts: DataFrame) -> DataFrame:
+def user_activity(facts: DataFrame, by: tuple[str, ...] = ("user_id",)) -> DataFrame:
     """Per user (NULL is one group): activity span, events and purchase figures."""
     purchase = F.col("is_purchase") == 1
-    return facts.groupBy("user_id").agg(
+    return facts.groupBy(*by).agg(
         F.min("event_time").alias("first_event_time"),
         F.max("event_time").alias("last_event_time"),
         F.min("event_date").alias("first_event_date"),
@@ -39,6 +39,20 @@ def user_activity(facts: DataFrame) -> DataFrame:
     )
 
 
+def daily_activity(facts: DataFrame) -> DataFrame:
+    """``user_activity`` per day and user: sums that ``merged_activity`` can add up."""
+    return user_activity(facts, ("event_date", "user_id"))
+
+
+def merged_activity(daily: DataFrame) -> DataFrame:
+    """``user_activity`` from the daily sums, without the events."""
+    earliest = ["first_event_time", "first_event_date", "first_purchase_date"]
+    latest = ["last_event_time", "last_event_date", "last_purchase_date"]
+    summed = ["event_count", "purchase_count", "_revenue_cents", "_priced_purchases"]
+    return daily.groupBy("user_id").agg(*[F.min(c).alias(c) for c in earliest], *[F.max(c).alias(c) for c in latest],
+                                        *[F.sum(c).alias(c) for c in summed])
+
+
 def sessions_per_user(sessions: DataFrame) -> DataFrame:
     return sessions.groupBy("user_id").agg(F.count(F.lit(1)).alias("session_count"))
 
@@ -47,8 +61,13 @@ def user_profiles(facts: DataFrame, sessions: DataFrame, churn_days: int = 60,
                   at_risk_days: int = 45, declining_days: int = 30,
                   outlier_ratio: int = 200) -> DataFrame:
     """One profile per user with recency, lifetime value and status labels."""
-    end = facts.agg(F.max("event_date")).scalar()
-    activity = user_activity(facts)
+    return profiles_of_activity(user_activity(facts), facts.agg(F.max("event_date")).scalar(), sessions,
+                                churn_days, at_risk_days, declining_days, outlier_ratio)
+
+
+def profiles_of_activity(activity: DataFrame, end: Column, sessions: DataFrame, churn_days: int = 60,
+                         at_risk_days: int = 45, declining_days: int = 30, outlier_ratio: int = 200) -> DataFrame:
+    """Profiles from ``user_activity``; ``end`` is the latest day of any user."""
     owned = sessions_per_user(sessions.where(F.col("user_id").isNotNull()))
     p = activity.join(owned, "user_id", "left")
     buyer = F.col("purchase_count") > 0

@@ -13,6 +13,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from cartwheel.session import scratch_path
+
 #: The nine columns of the raw event log, in load order.
 RAW_EVENT_SCHEMA = T.StructType([
     T.StructField("event_time", T.TimestampType()),
@@ -153,3 +155,63 @@ def append_events(df: DataFrame, path: str) -> None:
     """Append a load to the raw log, without deduplicating."""
     df.select(*RAW_EVENT_COLUMNS).write.mode("append").parquet(path)
 
+
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether a table has been written completely at ``path``."""
+    marker = spark._jvm.org.apache.hadoop.fs.Path(f"{path}/_SUCCESS")
+    return bool(marker.getFileSystem(spark._jsc.hadoopConfiguration()).exists(marker))
+
+
+def staged(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` to a fresh scratch folder and reread it."""
+    path = scratch_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def differing_rows(old: DataFrame, new: DataFrame, keys: list[str], part: str) -> DataFrame:
+    """Rows that only one side has, stored: their ``keys``, their ``part`` and ``side`` (-1 old, 1 new).
+
+    Rows are compared whole, NULLs being equal, by one aggregation without a join.
+    """
+    columns = sorted(set(new.columns) - {part})
+    row = F.xxhash64(*columns, *[F.col(c).isNull() for c in columns]).alias("_row")
+    sides = (old.select(*keys, part, row, F.lit(-1).alias("side"))
+                .unionByName(new.select(*keys, part, row, F.lit(1).alias("side"))))
+    found = sides.groupBy(*keys, part, "_row").agg(F.sum("side").alias("side")).where("side != 0")
+    return staged(found.drop("_row"), "differences")
+
+
+def replace_parts(rows: DataFrame, path: str, part: str, values: list, cluster_cols: list[str] | None = None) -> None:
+    """Give the named partitions exactly the rows they have in ``rows``; all others keep their files.
+
+    ``rows`` may be made from the table itself.
+    """
+    if not values:
+        return
+    rows = staged(rows.where(F.col(part).isin(values)), "parts")
+    filled = {r[0] for r in rows.select(part).distinct().collect()}  # a row a partition
+    overwrite_days(rows, path, part, cluster_cols)
+    empty_days(rows.sparkSession, path, part, [v for v in values if v not in filled])
+
+
+def bucketed(df: DataFrame, key: str, buckets: int) -> DataFrame:
+    """Add ``bucket``, the partition of a table that is merged by ``key``."""
+    return df.withColumn("bucket", F.pmod(F.xxhash64(key), F.lit(buckets)).cast("int"))
+
+
+def merge_buckets(batch: DataFrame, path: str, key: str, buckets: int) -> DataFrame:
+    """Merge ``batch`` into a table in key buckets: its rows replace those with the same key.
+
+    Only buckets in which a row changes are written.  Keys match NULL-safely.
+    Returns the differing rows, see ``differing_rows``.
+    """
+    batch = staged(bucketed(batch, key, buckets), "merge")
+    stored = batch.sparkSession.read.parquet(path)
+    keys = batch.select(F.col(key).alias("_key"), F.col("bucket").alias("_bucket")).distinct()
+    same = (F.col("bucket") == F.col("_bucket")) & F.col(key).eqNullSafe(F.col("_key"))
+    found = differing_rows(stored.join(keys, same, "left_semi"), batch, [key], "bucket")
+    values = [r[0] for r in found.select("bucket").distinct().collect()]  # a row a bucket
+    kept = stored.where(F.col("bucket").isin(values)).join(keys, same, "left_anti")
+    replace_parts(kept.unionByName(batch), path, "bucket", values)
+    return found
