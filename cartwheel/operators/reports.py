@@ -336,9 +336,13 @@ def event_measures_totals(wide: DataFrame, session_wide: DataFrame, by: str) ->
         F.count_distinct("product_id").cast("long").alias("unique_products"))
     s = session_wide.groupBy(by).agg(
         F.count_distinct("user_session").cast("long").alias("unique_sessions"))
-    j = a.join(s, a[by].eqNullSafe(s[by]), "left").drop(s[by])
-    return j.select(
-        by, "events", (F.col("_rev") / 100.0).alias("sum_revenue"),
+    return event_measure_columns(a.join(s, a[by].eqNullSafe(s[by]), "left").drop(s[by]), [by])
+
+
+def event_measure_columns(totals: DataFrame, keys: list[str]) -> DataFrame:
+    """The thirteen event measures from summed counts and money in cents."""
+    return totals.select(
+        *keys, "events", (F.col("_rev") / 100.0).alias("sum_revenue"),
         ratio(F.col("_rev") / 100.0, "_rev_n").alias("avg_revenue_per_event"),
         ratio(F.col("_price") / 100.0, "_price_n").alias("avg_price"),
         "purchase_count", "cart_add_count", "view_count", "unique_users", "unique_products",

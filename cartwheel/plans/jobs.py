@@ -20,9 +20,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartwheel.functions import columns as C
-from cartwheel.operators import (accounts, approx, baskets, catalog, cohorts, events, history, incremental, measures,
-                                 quality, reports, repurchase, retention, rfm, sessions, topics, users)
+from cartwheel.operators import (accounts, approx, baskets, catalog, cohorts, cube, events, history, incremental,
+                                 measures, quality, reports, repurchase, retention, rfm, sessions, topics, uniques,
+                                 users)
 from cartwheel.operators.ranking import global_row_number
+from cartwheel.plans.warehouse import Warehouse
+from cartwheel.plans.workbooks import workbook_rows
 from cartwheel.session import scratch_path
 from cartwheel.sources import landing, tables
 
@@ -834,3 +837,32 @@ def linked_users(spark: SparkSession, root: str) -> DataFrame:
     facts = events.event_facts(events.clean_events(raw_with_landed(spark, root)))
     return accounts.linked_users(stored(spark, facts.select(
         "user_session", "user_id", "is_purchase", "revenue"), "event-facts"))
+
+
+# ---------------------------------------------------------------------------
+# Jobs over stored tables and summaries
+
+def refresh_changes(spark: SparkSession, root: str) -> DataFrame:
+    """Every stored table brought up to date with the landed rows; returns the rows that changed."""
+    stored_tables = Warehouse(spark, scratch_path(spark, "warehouse"))
+    stored_tables.refresh(raw_events(spark, root))
+    return stored_tables.refresh(landed_rows(spark, root))
+
+
+def rolling_uniques(spark: SparkSession, root: str) -> DataFrame:
+    """Daily, weekly and monthly active users, products and sessions, from a stored summary a day."""
+    return uniques.rolling_uniques(stored(spark, uniques.day_summaries(facts_once(spark, root)), "day-uniques"))
+
+
+def workbook_tables(spark: SparkSession, root: str) -> DataFrame:
+    """The funnel, customer and category workbooks, filled from stored tables alone."""
+    facts, sess, profiles, scores, _ = build_customers(spark, root)
+    products = stored(spark, catalog.product_dimension(facts), "dim-products")
+    return workbook_rows({"event_facts": facts, "sessionize": sess, "product_dimension": products,
+                          "user_profiles": profiles, "rfm_segments": scores}.__getitem__)
+
+
+def event_measures_cube(spark: SparkSession, root: str) -> DataFrame:
+    """All event measures by category, brand and customer segment in every combination, with subtotals."""
+    facts, _, _, _, customers = build_customers(spark, root)
+    return cube.event_measures_cube(facts, catalog.product_dimension(facts), customers)

@@ -146,6 +146,8 @@ def replace_days_since(batch: DataFrame, path: str, day_col: str, first_day=None
 
 def empty_days(spark: SparkSession, path: str, day_col: str, days: list) -> None:
     """Overwrite the given day partitions with no rows."""
+    if not days:
+        return
     empty = spark.createDataFrame([], spark.read.parquet(path).drop(day_col).schema)
     for day in days:
         empty.write.mode("overwrite").parquet(f"{path}/{day_col}={day}")
@@ -157,7 +159,7 @@ def append_events(df: DataFrame, path: str) -> None:
 
 
 def exists(spark: SparkSession, path: str) -> bool:
-    """Whether a table has been written completely at ``path``."""
+    """Whether a table without partitions has been written completely at ``path``."""
     marker = spark._jvm.org.apache.hadoop.fs.Path(f"{path}/_SUCCESS")
     return bool(marker.getFileSystem(spark._jsc.hadoopConfiguration()).exists(marker))
 
