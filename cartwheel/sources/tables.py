@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -94,6 +95,19 @@ def write_partitioned(df: DataFrame, path: str, day_col: str,
        .parquet(path))
 
 
+def create_parts(df: DataFrame, path: str, part: str, cluster_cols: list[str] | None = None) -> DataFrame:
+    """``write_partitioned`` for a table that may have no rows yet; returns the stored table."""
+    spark = df.sparkSession
+    write_partitioned(df, path, part, cluster_cols)
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException:
+        # without rows there is no file that tells the columns
+        first = "1970-01-01" if isinstance(df.schema[part].dataType, T.DateType) else 0
+        spark.createDataFrame([], df.drop(part).schema).write.parquet(f"{path}/{part}={first}")
+        return spark.read.parquet(path)
+
+
 def write_clustered(df: DataFrame, path: str, cols: list[str],
                     mode: str = "overwrite") -> None:
     """Write ``df`` range-clustered and sorted on ``cols``.

@@ -163,6 +163,17 @@ def test_sessions_are_published_once_over_and_corrected(spark, shop):
     assert published() == over() != first and "s9" not in published()
 
 
+def test_a_warehouse_may_start_empty_and_without_purchases(spark):
+    shop = Shop(spark)
+    for rows in ([], FIRST[:3]):
+        shop.load(rows)
+        assert shop.content() == shop.expected()
+    path = scratch_path(spark, "published-test")
+    publish_closed(shop.warehouse, path)
+    publish_closed(shop.warehouse, path)
+    assert {r.session_id for r in read_published(spark, path).collect()} == {"s1"}
+
+
 def test_merging_one_user_leaves_other_buckets_alone(spark):
     path = scratch_path(spark, "merge-test")
     people = spark.createDataFrame([(str(i), i) for i in range(40)] + [(None, -1)], "user_id string, n int")
