@@ -20,10 +20,14 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cartwheel.functions.columns import null_as, utc_date
+from cartwheel.operators.ranking import global_row_number
 
 #: The columns that identify one event; NULLs compare equal.
 EVENT_KEY = ["event_time", "event_type", "product_id", "user_id", "user_session"]
 
+#: The global order of events; NULLs come first.
+EVENT_ORDER = ["event_time", "user_id", "user_session", "product_id", "event_type"]
+
 FACT_COLUMNS = [
     "event_time", "event_date", "event_type", "user_id", "user_session", "product_id",
     "brand", "category_code", "category_id", "price", "quantity", "is_purchase",
@@ -192,6 +196,13 @@ def event_keys(events: DataFrame) -> DataFrame:
     return events.withColumn("event_id", event_id())
 
 
+def event_ordinals(facts: DataFrame) -> DataFrame:
+    """``event_id`` and ``event_ordinal``: every fact numbered 1..n in ``EVENT_ORDER``."""
+    order = [F.col(c).asc_nulls_first() for c in EVENT_ORDER]
+    return global_row_number(facts.select("event_id", *EVENT_ORDER), order, "event_ordinal").select(
+        "event_id", "event_ordinal")
+
+
 def event_facts(clean: DataFrame) -> DataFrame:
     """The event fact table from clean events (no shuffle)."""
     return event_keys(flag_events(clean)).select(*FACT_COLUMNS)

@@ -25,6 +25,9 @@ from pyspark.sql import functions as F
 from cartwheel.functions.columns import floor_div
 from cartwheel.session import checkpoint_root
 
+#: Rows that one task sorts, on average.
+PARTITION_ROWS = 4_000_000
+
 _LOCAL_BITS = 33  # monotonically_increasing_id keeps the row index in its low 33 bits
 
 
@@ -35,10 +38,12 @@ def global_row_number(df: DataFrame, order: list[Column], name: str = "row_numbe
 
     With ``total_name`` the row count n is added as well.  Runs one range
     shuffle, one checkpoint write and two light passes over the checkpoint.
-    No task ever holds more than one range partition.
+    No task ever holds more than one range partition; without ``num_partitions``
+    their number grows with the rows, which are counted first.
     """
     checkpoint_root(df.sparkSession)
-    parts = num_partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    parts = num_partitions or max(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")),
+                                  df.count() // PARTITION_ROWS + 1)
     sorted_df = (df.repartitionByRange(parts, *order)
                    .sortWithinPartitions(*order)
                    .checkpoint(eager=True))

@@ -23,7 +23,6 @@ from cartwheel.functions import columns as C
 from cartwheel.operators import (accounts, approx, baskets, catalog, cohorts, cube, events, history, incremental,
                                  measures, quality, reports, repurchase, retention, rfm, sessions, topics, uniques,
                                  users)
-from cartwheel.operators.ranking import global_row_number
 from cartwheel.plans.warehouse import Warehouse
 from cartwheel.plans.workbooks import workbook_rows
 from cartwheel.session import scratch_path
@@ -119,13 +118,7 @@ def event_facts_for_range(spark: SparkSession, root: str, start="2020-03-01",
 
 def event_ordinal(spark: SparkSession, root: str) -> DataFrame:
     """Every fact numbered 1..n by time, user, session, product and type."""
-    facts = build_facts(spark, root)
-    order = [F.col(c).asc_nulls_first() for c in
-             ("event_time", "user_id", "user_session", "product_id", "event_type")]
-    numbered = global_row_number(facts.select("event_id", "event_time", "user_id",
-                                              "user_session", "product_id", "event_type"),
-                                 order, "event_ordinal")
-    return numbered.select("event_id", "event_ordinal")
+    return events.event_ordinals(build_facts(spark, root))
 
 
 # ---------------------------------------------------------------------------

@@ -129,6 +129,17 @@ def test_a_run_that_broke_off_is_finished_by_the_next_one(spark, shop, monkeypat
     assert shop.content() == shop.expected()
 
 
+def test_events_of_a_day_are_numbered_without_the_others(shop):
+    facts = shop.warehouse.read("event_facts").collect()
+    order = sorted(facts, key=lambda r: [(r[c] is not None, r[c] or "") if c != "event_time" else r[c]
+                                         for c in events.EVENT_ORDER])
+    numbers = {r.event_id: i for i, r in enumerate(order, 1)}
+    day = dt.date(2020, 3, 2)
+    assert dict(map(tuple, shop.warehouse.event_ordinals(day, day).collect())) == {
+        r.event_id: numbers[r.event_id] for r in facts if r.event_date == day}
+    assert dict(map(tuple, shop.warehouse.event_ordinals().collect())) == numbers
+
+
 def test_workbooks_read_stored_tables_only(shop):
     rows = workbook_rows(shop.warehouse.read)
     assert rows.inputFiles() and not any("/log/" in name for name in rows.inputFiles())
