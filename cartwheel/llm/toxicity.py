@@ -9,7 +9,10 @@ count less than terms used directly.
 
 from __future__ import annotations
 
+import sys
+import unicodedata
 from dataclasses import dataclass, field
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -17,29 +20,65 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartwheel.llm.tables import map_texts, stored
-from cartwheel.llm.words import _FOLD, ALPHANUMERIC, find_words
 
 #: Shortest term for which one edit still is a misspelling rather than another word.
 FUZZY_LENGTH = 5
 #: Shortest and longest word beginning that can be a term, in characters.
 STEMS = (4, 5, 6)
-#: Bytes on both sides of a term in which quotation marks and reporting words are looked for.
+#: Characters on both sides of a term in which quotation marks and reporting words are looked for.
 CONTEXT = 40
-_QUOTES = np.frombuffer(b"\"'`", np.uint8)
+_QUOTES = "\"'`"
+#: Quotation marks that open and those that close.
+_OPENING, _CLOSING = "\u201c\u201e\u2018\u00ab", "\u201d\u201c\u2019\u00bb"
 _REPORTING = ("said", "says", "called", "wrote", "quote", "quoted", "word", "term")
-_PARTS = r"[^\p{L}\p{N}]+"
+#: Between words; letters, marks and digits of all scripts belong to words.
+_PARTS = r"[^\p{L}\p{M}\p{N}]+"
 
 NO_MATCH, EXACT, FUZZY = 0, 1, 2
 
 
+@cache
+def _lower_letters() -> np.ndarray:
+    """For each code point its lower case if it belongs to words, else 0."""
+    table = np.zeros(sys.maxunicode + 1, np.uint32)
+    for code in range(sys.maxunicode + 1):
+        if unicodedata.category(character := chr(code))[0] in "LMN":
+            table[code] = ord(character.lower()[0])
+    return table
+
+
+@dataclass
+class Characters:
+    """The code points of texts end to end, and where their words lie."""
+
+    plain: np.ndarray    # as written
+    lower: np.ndarray    # lower case, 0 between words
+    edge: np.ndarray     # text i lies from edge[i] to edge[i + 1]
+    start: np.ndarray
+    end: np.ndarray
+
+    @classmethod
+    def of(cls, texts: pa.Array) -> Characters:
+        """NULL is an empty text; a line break after each text keeps words apart."""
+        decoded = [t.decode("utf-8", "replace") for t in texts.cast(pa.large_binary()).fill_null(b"").to_pylist()]
+        edge = np.append(0, np.cumsum([len(t) + 1 for t in decoded], dtype=np.int64))
+        plain = np.frombuffer("\n".join([*decoded, ""]).encode("utf-32-le"), np.uint32)
+        lower = _lower_letters()[plain]
+        inside = np.concatenate([[False], lower > 0])
+        start = np.flatnonzero(inside[1:] & ~inside[:-1])
+        return cls(plain, lower, edge, start, np.flatnonzero(inside[:-1] & ~inside[1:]))
+
+    def text(self, start: int, end: int) -> str:
+        return self.plain[start:end].tobytes().decode("utf-32-le")
+
+
 @dataclass
 class Automaton:
     """States of the lexicon read with up to one edit: 0 is dead, 1 the start."""
 
-    symbols: np.ndarray   # byte to column
+    alphabet: np.ndarray  # letters in order; column 0 of the moves stands for all others
     moves: np.ndarray     # state by column to state
     verdict: np.ndarray   # state to NO_MATCH, EXACT or FUZZY
-    longest: int
 
     @classmethod
     def of(cls, words: list[str], stems: list[str]) -> Automaton:
@@ -47,13 +86,13 @@ class Automaton:
         ends, open_, fuzzy = set(), set(), set()
         for term, is_stem in [(w, False) for w in words] + [(s, True) for s in stems]:
             node = 0
-            for byte in term.encode():
-                if byte not in children[node]:
+            for letter in map(ord, term):
+                if letter not in children[node]:
                     children.append({})
-                    children[node][byte] = len(children) - 1
+                    children[node][letter] = len(children) - 1
                 if not is_stem and len(term) >= FUZZY_LENGTH:
                     fuzzy.add(node)
-                node = children[node][byte]
+                node = children[node][letter]
             (open_ if is_stem else ends).add(node)
             if not is_stem and len(term) >= FUZZY_LENGTH:
                 fuzzy.add(node)
@@ -65,19 +104,17 @@ class Automaton:
             exact = {node for node, edits in nodes if not edits}
             return frozenset((n, e) for n, e in nodes | more if not e or n not in exact)
 
-        alphabet = sorted({b for node in children for b in node})
-        symbols = np.zeros(256, np.int64)
-        symbols[alphabet] = np.arange(1, len(alphabet) + 1)
+        alphabet = sorted({letter for node in children for letter in node})
         known = {frozenset(): 0, closed({(0, 0)}): 1}
         queue, moves = list(known), []
         for state in queue:
             row = []
-            for byte in [None, *alphabet]:
+            for letter in [None, *alphabet]:
                 to = set()
                 for node, edits in state:
                     if node in open_ and not edits:
                         to.add((node, 0))
-                    if (child := children[node].get(byte)) is not None:
+                    if (child := children[node].get(letter)) is not None:
                         to.add((child, edits))
                     if not edits and node in fuzzy:
                         to.add((node, 1))  # a letter too many
@@ -90,17 +127,21 @@ class Automaton:
             moves.append(row)
         verdict = [EXACT if any(not e and n in ends | open_ for n, e in s)
                    else FUZZY if any(n in ends and n in fuzzy for n, _ in s) else NO_MATCH for s in known]
-        return cls(symbols, np.array(moves), np.array(verdict), max(map(len, (t.encode() for t in words)), default=0) + 1)
+        return cls(np.array(alphabet, np.uint32), np.array(moves), np.array(verdict))
 
     def read(self, data: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
-        """The verdict on each word ``data[start:end]``."""
+        """The verdict on each word ``data[start:end]``, in lower case."""
         verdict = np.zeros(len(start), np.int8)
         active, state, k = np.arange(len(start)), np.ones(len(start), np.int64), 0
         while len(active):
             over = end[active] - start[active] <= k
             verdict[active[over]] = self.verdict[state[over]]
             active, state = active[~over], state[~over]
-            state = self.moves[state, self.symbols[_FOLD[data[start[active] + k]]]]
+            letter = data[start[active] + k]
+            column = np.searchsorted(self.alphabet, letter, side="right")
+            known = column > 0
+            known[known] = self.alphabet[column[known] - 1] == letter[known]
+            state = self.moves[state, np.where(known, column, 0)]
             alive = state > 0
             active, state, k = active[alive], state[alive], k + 1
         return verdict
@@ -111,33 +152,33 @@ class ToxicityModel:
     words: list[str]
     stems: list[str]
     #: Ordinary words within one edit of a term.
-    harmless: set[bytes] = field(default_factory=set)
+    harmless: set[str] = field(default_factory=set)
     #: Intercept, and the weights of direct and of quoted terms.
     weights: tuple[float, float, float] = (-3.0, 4.0, 1.0)
 
 
-def term_uses(texts: pa.Array, automaton: Automaton, harmless: set[bytes]):
+def term_uses(texts: pa.Array, automaton: Automaton, harmless: set[str]):
     """Terms in texts: their text's position, verdict, spelling, and whether they are quoted."""
-    words = find_words(texts, ALPHANUMERIC, hashed=False)
-    verdict = automaton.read(words.data, words.start, words.end)
+    chars = Characters.of(texts)
+    verdict = automaton.read(chars.lower, chars.start, chars.end)
     at = np.flatnonzero(verdict)
-    owner = np.searchsorted(words.first, at, side="right") - 1
+    owner = np.searchsorted(chars.edge, chars.start[at], side="right") - 1
     found = []
     for i, text in zip(at.tolist(), owner.tolist(), strict=True):
-        a, b = int(words.start[i]), int(words.end[i])
-        spelling = _FOLD[words.data[a:b]].tobytes()
+        a, b = int(chars.start[i]), int(chars.end[i])
+        spelling = chars.lower[a:b].tobytes().decode("utf-32-le")
         if verdict[i] == FUZZY and spelling in harmless:
             continue
-        before = words.data[max(a - CONTEXT, int(words.edge[text])):a]
-        after = words.data[b:min(b + CONTEXT, int(words.edge[text + 1]))]
-        marks = np.isin(before, _QUOTES).sum() % 2 == 1 and np.isin(after, _QUOTES).any()
-        curly = b"\xe2\x80\x9c" in before.tobytes() and b"\xe2\x80\x9d" in after.tobytes()
-        reported = any(w in _REPORTING for w in _FOLD[before].tobytes().decode("utf-8", "ignore").split()[-3:])
-        found.append((text, int(verdict[i]), spelling, bool(marks or curly or reported)))
+        before = chars.text(max(a - CONTEXT, int(chars.edge[text])), a)
+        after = chars.text(b, min(b + CONTEXT, int(chars.edge[text + 1])))
+        marks = sum(map(before.count, _QUOTES)) % 2 == 1 and any(q in after for q in _QUOTES)
+        paired = any(o in before and c in after for o, c in zip(_OPENING, _CLOSING, strict=True))
+        reported = any(w in _REPORTING for w in before.lower().split()[-3:])
+        found.append((text, int(verdict[i]), spelling, bool(marks or paired or reported)))
     return found
 
 
-def _counts(texts: pa.Array, automaton: Automaton, harmless: set[bytes]) -> np.ndarray:
+def _counts(texts: pa.Array, automaton: Automaton, harmless: set[str]) -> np.ndarray:
     counts = np.zeros((2, len(texts)))
     for text, _, _, quoted in term_uses(texts, automaton, harmless):
         counts[int(quoted), text] += 1
@@ -197,12 +238,11 @@ def fit_toxicity_model(docs: DataFrame, labels: DataFrame, sample_rows: int = 10
 
     def clean_spellings(batches):
         for batch in batches:
-            near = {s.decode("utf-8", "ignore") for _, kind, s, _ in term_uses(batch.column("text"), automaton, set())
-                    if kind == FUZZY}
+            near = {s for _, kind, s, _ in term_uses(batch.column("text"), automaton, set()) if kind == FUZZY}
             yield pa.RecordBatch.from_arrays([pa.array(sorted(near), pa.string())], ["word"])
 
     near = sample.where("toxic = 0").select("text").mapInArrow(clean_spellings, "word string").distinct().toArrow()
-    model.harmless = {w.encode() for w in near["word"].to_pylist()}
+    model.harmless = set(near["word"].to_pylist())
 
     harmless = model.harmless
     counted = map_texts(sample, lambda texts: dict(zip(

@@ -288,6 +288,23 @@ def test_misspelled_terms_are_found_beside_their_beginning(spark):
     assert rows(out, "doc_id", "predicted") == [(0, 1), (1, 1), (2, 0)]
 
 
+@pytest.mark.parametrize("text, terms", [
+    ("you villain\u2026", 1), ("a villain\u2014there", 1), ("VILLAIN!", 1), ("villainvillain", 0),
+    ("\u0442\u044b \u041d\u0415\u0413\u041e\u0414\u042f\u0419", 1), ("\u043d\u0435\u0433\u043e\u0434\u0439", 1),
+    ("\u043d\u0435\u0433\u043e\u0439", 0), (None, 0), ("", 0)])
+def test_terms_beside_any_punctuation_and_in_any_script(text, terms):
+    automaton = toxicity.Automaton.of(["villain", "\u043d\u0435\u0433\u043e\u0434\u044f\u0439"], [])
+    found = toxicity.term_uses(pa.array(["villain", text, "end"], pa.string()), automaton, set())
+    assert [owner for owner, *_ in found] == [0] + [1] * terms
+
+
+@pytest.mark.parametrize("text, quoted", [
+    ("\u201cvillain\u201d is rude", True), ("\u00abvillain\u00bb", True), ("you \u2026 villain", False)])
+def test_terms_between_quotation_marks(text, quoted):
+    (_, _, _, seen), = toxicity.term_uses(pa.array([text]), toxicity.Automaton.of(["villain"], []), set())
+    assert seen == quoted
+
+
 def test_mix_reaches_targets_and_repeats(spark):
     sources = {i: [None, "a", "b", "ü"][i % 4 if i % 3 else 1] for i in range(600)}
     docs = table(spark, [None if i == 5 else prose(i, 5 + i % 40) for i in range(600)], sources=sources)
