@@ -5,6 +5,9 @@ Suites return one row per declared test -- ``check_name``, ``failing_rows``,
 ``passed`` -- and compute all row-level counts of a table in one
 aggregation pass, plus one grouped pass per uniqueness test and one anti
 join per reference test.
+
+``ObservedRows`` counts the row-level tests while a table is written, so a
+job that stores a table needn't read it again for them.
 """
 
 from __future__ import annotations
@@ -12,7 +15,7 @@ from __future__ import annotations
 import datetime as dt
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation, Row
 from pyspark.sql import functions as F
 
 from cartwheel.functions.columns import count_if
@@ -100,6 +103,32 @@ def _finish(parts: list[DataFrame]) -> DataFrame:
                       (F.col("failing_rows") == 0).alias("passed"))
 
 
+class ObservedRows:
+    """Counts the rows that fail each (name, failing-row condition) while they are written.
+
+    Pass ``watch`` to a writer of ``cartwheel.sources.tables``, which applies it
+    behind its last shuffle: there each row is counted once, even if lost
+    executors make Spark repeat earlier stages.  ``results`` are those of the
+    suites and are known once the write is over.
+    """
+
+    def __init__(self, checks: list[tuple[str, Column]]):
+        self._checks = checks
+        self._seen = Observation()
+
+    def watch(self, df: DataFrame) -> DataFrame:
+        return df.observe(self._seen, *[count_if(cond).alias(name) for name, cond in self._checks])
+
+    def results(self) -> list[Row]:
+        counts = self._seen.get
+        return [Row(check_name=name, failing_rows=counts[name], passed=counts[name] == 0) for name, _ in self._checks]
+
+
+def unique_check(df: DataFrame, col: str) -> DataFrame:
+    """The suite row of one uniqueness test; only ``col`` is read."""
+    return _finish([_unique_rows(df, col, f"unique_{col}")])
+
+
 def not_null_checks(cols: list[str]) -> list[tuple[str, Column]]:
     return [(f"not_null_{c}", F.col(c).isNull()) for c in cols]
 
@@ -126,13 +155,17 @@ def raw_event_checks(raw: DataFrame) -> DataFrame:
     return _finish([_row_checks(raw, checks)])
 
 
-def event_fact_checks(facts: DataFrame) -> DataFrame:
-    """Declared tests of the event facts (eleven)."""
+def event_fact_rules() -> list[tuple[str, Column]]:
+    """Row-level tests of the event facts."""
     checks = not_null_checks(["event_time", "event_date", "event_type", "user_id",
                               "user_session", "is_purchase", "is_cart_add", "is_view",
                               "event_id"])
-    checks.append(non_negative_check("revenue"))
-    return _finish([_row_checks(facts, checks), _unique_rows(facts, "event_id", "unique_event_id")])
+    return [*checks, non_negative_check("revenue")]
+
+
+def event_fact_checks(facts: DataFrame) -> DataFrame:
+    """Declared tests of the event facts (eleven)."""
+    return _finish([_row_checks(facts, event_fact_rules()), _unique_rows(facts, "event_id", "unique_event_id")])
 
 
 def session_checks(sess: DataFrame, profiles: DataFrame) -> DataFrame:
@@ -149,8 +182,8 @@ def session_checks(sess: DataFrame, profiles: DataFrame) -> DataFrame:
                     orphans])
 
 
-def user_profile_checks(profiles: DataFrame) -> DataFrame:
-    """Declared tests of the user profiles (fourteen)."""
+def user_profile_rules() -> list[tuple[str, Column]]:
+    """Row-level tests of the user profiles."""
     checks = not_null_checks(["user_id", "first_event_time", "first_event_date",
                               "last_event_time", "last_event_date", "session_count",
                               "event_count", "has_purchase_history"])
@@ -158,7 +191,12 @@ def user_profile_checks(profiles: DataFrame) -> DataFrame:
                accepted_values_check("data_quality_flag", QUALITY_FLAGS),
                non_negative_check("total_revenue"), non_negative_check("avg_order_value"),
                non_negative_check("customer_ltv")]
-    return _finish([_row_checks(profiles, checks),
+    return checks
+
+
+def user_profile_checks(profiles: DataFrame) -> DataFrame:
+    """Declared tests of the user profiles (fourteen)."""
+    return _finish([_row_checks(profiles, user_profile_rules()),
                     _unique_rows(profiles, "user_id", "unique_user_id")])
 
 

@@ -69,9 +69,9 @@ def build_profiles(spark: SparkSession, root: str):
     return facts, sess, profiles
 
 
-def _report_checks(name: str, results: DataFrame) -> None:
-    failed = results.where(~F.col("passed")).collect()  # one row per declared test
-    for row in failed:
+def _report_checks(name: str, results: DataFrame, observed: quality.ObservedRows | None = None) -> None:
+    rows = [*(observed.results() if observed else []), *results.collect()]  # one row per declared test
+    for row in (r for r in rows if not r["passed"]):
         log.warning("%s: %s fails on %d rows", name, row["check_name"], row["failing_rows"])
 
 
@@ -97,9 +97,10 @@ def event_facts(spark: SparkSession, root: str) -> DataFrame:
     """The event fact table, stored in day partitions, checked, and reread."""
     facts = events.event_facts(events.clean_events(raw_events(spark, root)))
     path = scratch_path(spark, "fct-events")
-    tables.write_partitioned(facts, path, "event_date", ["event_time"])
+    checked = quality.ObservedRows(quality.event_fact_rules())
+    tables.write_partitioned(facts, path, "event_date", ["event_time"], watch=checked.watch)
     out = spark.read.parquet(path).select(*events.FACT_COLUMNS)
-    _report_checks("event_facts", quality.event_fact_checks(out))
+    _report_checks("event_facts", quality.unique_check(out, "event_id"), checked)
     return out
 
 
@@ -184,9 +185,10 @@ def user_profiles(spark: SparkSession, root: str) -> DataFrame:
     path = scratch_path(spark, "dim-users")
     # A fresh stored table: merging into an empty target keeps every profile.
     target = spark.createDataFrame([], profiles.schema)
-    tables.write_clustered(incremental.upsert(target, profiles, "user_id"), path, ["user_id"])
+    checked = quality.ObservedRows(quality.user_profile_rules())
+    tables.write_clustered(incremental.upsert(target, profiles, "user_id"), path, ["user_id"], watch=checked.watch)
     out = spark.read.parquet(path).select(*users.PROFILE_COLUMNS)
-    _report_checks("user_profiles", quality.user_profile_checks(out))
+    _report_checks("user_profiles", quality.unique_check(out, "user_id"), checked)
     return out
 
 

@@ -7,6 +7,7 @@ clustered on their lookup keys so that Parquet statistics skip row groups.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 import datetime as dt
 
 from pyspark.errors import AnalysisException
@@ -76,20 +77,25 @@ def replace_table(df: DataFrame, path: str) -> None:
     df.write.mode("overwrite").parquet(path)
 
 
-def _by_day_ranges(df: DataFrame, day_col: str, cluster_cols) -> DataFrame:
+#: Adds counts (``DataFrame.observe``) to the rows of a write.
+Watch = Callable[[DataFrame], DataFrame]
+
+
+def _by_day_ranges(df: DataFrame, day_col: str, cluster_cols, watch: Watch | None = None) -> DataFrame:
     # A rebalance on the day column: rows of one day go to the same tasks, so
     # each folder gets few files, while adaptive execution splits a busy day
     # over several tasks and packs quiet days together.  Unlike range
     # partitioning it needs no sampling pass over the (recomputed) input.
     keys = [day_col, *(cluster_cols or [])]
-    return df.hint("rebalance", day_col).sortWithinPartitions(*keys)
+    dealt = df.hint("rebalance", day_col)
+    return (watch(dealt) if watch else dealt).sortWithinPartitions(*keys)
 
 
 def write_partitioned(df: DataFrame, path: str, day_col: str,
                       cluster_cols: list[str] | None = None,
-                      mode: str = "overwrite") -> None:
+                      mode: str = "overwrite", watch: Watch | None = None) -> None:
     """Write ``df`` in one folder per day, sorted on ``cluster_cols`` inside."""
-    (_by_day_ranges(df, day_col, cluster_cols)
+    (_by_day_ranges(df, day_col, cluster_cols, watch)
        .write.mode(mode)
        .partitionBy(day_col)
        .parquet(path))
@@ -109,13 +115,14 @@ def create_parts(df: DataFrame, path: str, part: str, cluster_cols: list[str] |
 
 
 def write_clustered(df: DataFrame, path: str, cols: list[str],
-                    mode: str = "overwrite") -> None:
+                    mode: str = "overwrite", watch: Watch | None = None) -> None:
     """Write ``df`` range-clustered and sorted on ``cols``.
 
     Each file then covers a narrow key range, so Parquet min/max statistics
     let filtered reads skip most files and row groups.
     """
-    (df.repartitionByRange(*cols)
+    dealt = df.repartitionByRange(*cols)
+    ((watch(dealt) if watch else dealt)
        .sortWithinPartitions(*cols)
        .write.mode(mode)
        .parquet(path))
