@@ -319,6 +319,27 @@ def test_mix_reaches_targets_and_repeats(spark):
     assert mixing.mixed_documents(docs).count() == out.copies.sum()
 
 
+def test_equal_rows_are_drawn_one_by_one(spark, monkeypatch):
+    monkeypatch.setattr(mixing, "BLOCK", 70)
+    texts = [prose(1, 150)] * 400 + [prose(i, 50 + i % 200) for i in range(400)]
+    docs = table(spark, texts, ids=[7] * 400 + list(range(1000, 1400)), sources={7: "a"} | {i: "ab"[i % 2] for i in range(1000, 1400)})
+    out = mixing.mix_sources(docs, share=0.5).toPandas()
+    assert len(out) == 800 and 0 < out[out.doc_id == 7].copies.sum() < 400
+    taken = out.groupby("target").taken.sum()
+    assert (abs(taken - taken.index) <= 150).all()
+    mixed = mixing.mixed_documents(docs, share=0.5).groupBy("doc_id").count().toPandas().set_index("doc_id")["count"]
+    assert mixed.to_dict() == out.groupby("doc_id").copies.sum().loc[lambda c: c > 0].to_dict()
+
+
+def test_longer_documents_are_likelier_to_be_taken(spark):
+    docs = table(spark, [prose(i, 10 if i % 2 else 160) for i in range(2000)])
+    for power, low, high in ((0.5, 2.5, 6.0), (0.0, 0.8, 1.25)):
+        out = mixing.mix_sources(docs, share=0.2, size_power=power).toPandas()
+        rates = out.groupby("size").copies.mean()
+        assert low < rates[160] / rates[10] < high
+        assert abs(out.taken.sum() - out.target[0]) <= 80  # half of the longest text
+
+
 def test_archives_return_every_page(spark, monkeypatch, tmp_path):
     monkeypatch.setattr(warc, "SEGMENT_CHARS", 700)
     same = "é<p>" * 600 + "\r\n\r\nWARC/1.1\r\n"
