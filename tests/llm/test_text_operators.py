@@ -365,40 +365,55 @@ def test_archives_return_every_page(spark, monkeypatch, tmp_path):
     assert whole["<urn:page:7>"] == html[7] and whole["<urn:page:9>"] == same and whole["<urn:page:1>"] == ""
 
 
-def test_trie_finds_pairs_in_place(tmp_path):
+def test_trie_counts_pairs_and_triples_in_place(tmp_path):
     rng = np.random.default_rng(4)
     contexts, codes = rng.integers(0, 50, 3_000).astype(np.uint64), rng.integers(0, 1 << 40, 300).astype(np.uint64)
     codes = codes[rng.integers(0, 300, 3_000)]
-    counts = rng.integers(0, 4, 3_000)
-    (tmp_path / "trie").write_bytes(language_model.Trie.of(contexts, codes, counts).to_bytes())
+    counts = rng.integers(0, 4, 3_000) * 20
+    counts[:5] = 10**10  # pairs far rarer than others after the same word keep their counts
+    row = rng.integers(0, 3_000, 9_000)
+    before = rng.integers(0, 40, 9_000).astype(np.uint64)
+    longer = np.where(counts[row] > 0, rng.integers(0, 2, 9_000), 0)
+    built = language_model.Trie.of(contexts, codes, counts, row, before, longer)
+    (tmp_path / "trie").write_bytes(built.to_bytes())
     trie = language_model.Trie.open(np.memmap(tmp_path / "trie", np.uint8, "r"))
-    total, pair = collections.Counter(), collections.Counter()
+    pair, triple = collections.Counter(), collections.Counter()
     for c, w, n in zip(contexts.tolist(), codes.tolist(), counts.tolist(), strict=True):
-        total[c] += n
         pair[c, w] += n
-    asked = [(c, w) for c in range(52) for w in set(codes.tolist())]
-    chance, size = trie.find(*(np.array(x, np.uint64) for x in zip(*asked, strict=True)))
-    for (c, w), p, t in zip(asked, chance, size, strict=True):
-        assert np.isnan(p) == (pair[c, w] == 0)
-        assert np.isnan(p) or abs(p - math.log10(pair[c, w] / total[c])) <= language_model.STEP / 2 + 1e-9
-        assert not total[c] or abs(t - math.log10(total[c])) < 1e-9
-
-
-@pytest.mark.parametrize("size", [10 << 20, 2_000])
-def test_language_model_scores(spark, odd_texts, size):
-    texts = odd_texts + [prose(k, 60) for k in range(20)]
+    for r, b, n in zip(row.tolist(), before.tolist(), longer.tolist(), strict=True):
+        triple[int(contexts[r]), int(codes[r]), b] += n
+    asked = [(c, w) for c in range(52) for w in sorted(set(codes.tolist()))]
+    deeper = [(i, b) for i in range(0, len(asked), 7) for b in range(42)]
+    pairs, triples = trie.counts(*(np.array(x, np.uint64) for x in zip(*asked, strict=True)),
+                                 np.array([i for i, _ in deeper]), np.array([b for _, b in deeper], np.uint64))
+    for key, n in zip(asked, pairs.tolist(), strict=True):
+        assert abs(n - pair[key]) <= 0.04 * pair[key] + 0.5  # counts are rounded
+    for (i, b), n in zip(deeper, triples.tolist(), strict=True):
+        assert abs(n - triple[*asked[i], b]) <= 0.08 * triple[*asked[i], b] + 0.5
+
+
+@pytest.mark.parametrize(("size", "often"), [(10 << 20, 8), (2_000, 2)])
+def test_language_model_scores(spark, odd_texts, monkeypatch, size, often):
+    monkeypatch.setattr(language_model, "OFTEN", often)
+    texts = odd_texts + [prose(k, 60) for k in range(20)] + [prose(k, 40) + " end" for k in range(9)]
     docs = table(spark, texts).selectExpr("*", "doc_id % 5 <> 2 as learn")
     tokens = [[*SPACES.findall(lower(t)), None] for t in texts]
-    count = collections.Counter(w for i, ws in enumerate(tokens) if i % 5 != 2 for w in ws)
-    pairs = collections.Counter(p for i, ws in enumerate(tokens) if i % 5 != 2 for p in zip(ws, ws[1:], strict=False))
+    learned_tokens = [ws for i, ws in enumerate(tokens) if i % 5 != 2]
+    count = collections.Counter(w for ws in learned_tokens for w in ws)
+    pairs = collections.Counter(p for ws in learned_tokens for p in zip(ws, ws[1:], strict=False))
+    triples = collections.Counter(p for ws in learned_tokens for p in zip(ws, ws[1:], ws[2:], strict=False))
     total = count.total()
     out, learned = language_model.score_texts(docs, "learn", block_bytes=size)
     got = {r.doc_id: r for r in out.collect()}
     assert learned == total and len(got) == len(texts)
     for i, ws in enumerate(tokens):
         plain = [(count[w] + 1) / (total + len(count) + 1) for w in ws]
-        mixed = [plain[0]] + [0.8 * p + 0.2 * pairs[a, b] / count[a] if count[a] else p
-                              for p, a, b in zip(plain[1:], ws, ws[1:], strict=False)]
+        mixed = list(plain)
+        for k in range(1, len(ws)):
+            if count[ws[k - 1]]:
+                mixed[k] = 0.8 * mixed[k] + 0.2 * pairs[ws[k - 1], ws[k]] / count[ws[k - 1]]
+            if k > 1 and pairs[ws[k - 2], ws[k - 1]]:
+                mixed[k] = 0.8 * mixed[k] + 0.2 * triples[tuple(ws[k - 2:k + 1])] / pairs[ws[k - 2], ws[k - 1]]
         assert (got[i].n_tokens, got[i].n_known) == (len(ws), sum(count[w] > 0 for w in ws))
         assert math.isclose(got[i].base_score, sum(map(math.log10, plain)), rel_tol=1e-9)
         assert abs(got[i].score - sum(map(math.log10, mixed))) <= 0.02 * len(ws)
