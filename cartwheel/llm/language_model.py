@@ -12,9 +12,10 @@ No machine needs the whole model.  Texts become blocks of word numbers.  A block
 asks for each of its distinct words, pairs and triples once, the questions go to
 the shard that holds the answer, and the answers return to the block, which scores
 its texts.  A shard builds its part of the trie from the same questions, since
-these carry the counts of the training texts.  Successors of a frequent word are
-dealt over ``CLASSES`` shards.  A short list of frequent words, whose codes are
-small numbers, keeps the questions small; results do not depend on it.
+these carry the counts of the training texts.  A list of frequent words, whose
+codes are small numbers, keeps the questions small; results depend on it by the
+rounding of counts alone.  Successors of the first of these words are dealt over
+``CLASSES`` shards.
 """
 
 from __future__ import annotations
@@ -29,17 +30,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartwheel.llm.tables import pieces, stored
-from cartwheel.llm.words import chain, find_words, mix
+from cartwheel.llm.words import find_words, mix
 
 #: Text of a block.  Shards are as many as blocks, so larger data needs larger blocks.
 BLOCK_BYTES = 10 << 20
 CLASSES = 16
+#: Frequent words whose successors are dealt over as many shards.
+SPLIT = 1 << 12
 #: Step of quantised log10 probabilities.
 STEP = 1 / 32
 #: Bits of a successor's code.
 CODE_BITS = 40
 #: Words that have small numbers as codes at most, and how often a block must hold them.
-CODEBOOK = 1 << 16
+CODEBOOK = 1 << 18
 OFTEN = 8
 END = np.uint64(0x5DEECE66D1234567)
 
@@ -211,7 +214,12 @@ def _blocks(batches: Iterator[pa.RecordBatch], most: int) -> Iterator[pa.RecordB
     for k, piece in enumerate(pieces(batches, "text", most)):
         words = find_words(piece.column("text"))
         hashes = np.insert(words.hash, words.first[1:], END)
-        known, tokens = np.unique(hashes, return_inverse=True)
+        known, tokens, times = np.unique(hashes, return_inverse=True, return_counts=True)
+        # frequent words get small numbers, which pack well
+        order = np.argsort(-times, kind="stable")
+        number = np.empty(len(order), np.int64)
+        number[order] = np.arange(len(order))
+        known, tokens = known[order], number[tokens]
         length = words.counts + 1
         learn = np.repeat(piece.column("learn").to_numpy(zero_copy_only=False), length)
         seen = np.bincount(tokens[learn], minlength=len(known))
@@ -255,6 +263,7 @@ class _Questions:
 
     words: np.ndarray        # order of the block's words
     word_shard: np.ndarray
+    names: np.ndarray        # a frequent word's number, the hash of another
     later: np.ndarray        # all tokens but the first of each text
     pair: np.ndarray         # the pair that ends at each of these, in the order below
     context: np.ndarray
@@ -276,8 +285,9 @@ class _Questions:
                                 return_inverse=True)
         left, right = (pairs >> np.uint64(32)).astype(np.int64), (pairs & np.uint64(0xFFFFFFFF)).astype(np.int64)
         codes = _codes(known, frequent)
-        context, code = chain(known[left], known[right] % np.uint64(CLASSES)), codes[right]
-        shard = (context % np.uint64(shards)).astype(np.int64)
+        part = np.where(codes[left] < SPLIT, known[right] % np.uint64(CLASSES), np.uint64(0))
+        context, code = codes[left] * np.uint64(CLASSES) + part, codes[right]
+        shard = (mix(context) % np.uint64(shards)).astype(np.int64)
         order = np.lexsort((code, context, shard))
         place = np.empty(len(order), np.int64)
         place[order] = np.arange(len(order))
@@ -286,9 +296,10 @@ class _Questions:
         third = later[longer]
         triples, triple = np.unique(pair[longer].astype(np.uint64) << np.uint64(32) | tokens[third - 2],
                                     return_inverse=True)
-        word_shard = (known % np.uint64(shards)).astype(np.int64)
-        by_word = np.argsort(word_shard, kind="stable")
-        return cls(by_word, word_shard[by_word], later, pair, context[order], code[order], shard[order],
+        names = np.where(codes < CODEBOOK, codes, known)
+        word_shard = (names % np.uint64(shards)).astype(np.int64)
+        by_word = np.lexsort((names, word_shard))
+        return cls(by_word, word_shard[by_word], names[by_word], later, pair, context[order], code[order], shard[order],
                    left[order], third, triple, (triples >> np.uint64(32)).astype(np.int64),
                    codes[(triples & np.uint64(0xFFFFFFFF)).astype(np.int64)])
 
@@ -313,11 +324,11 @@ def _ask(shards: int, frequent: np.ndarray):
                 longer = np.bincount(ask.triple[learn[ask.third]], minlength=len(ask.ends))
                 new = np.append(True, ask.context[1:] != ask.context[:-1])[:len(ask.context)]
                 for shard in range(shards):
-                    w = ask.words[slice(*np.searchsorted(ask.word_shard, [shard, shard + 1]))]
+                    w = slice(*np.searchsorted(ask.word_shard, [shard, shard + 1]))
                     a, b = np.searchsorted(ask.shard, [shard, shard + 1])
                     c, d = np.searchsorted(ask.ends, [a, b])
                     first = np.flatnonzero(new[a:b])
-                    arrays = (known[w], seen[w], ask.context[a:b][first],
+                    arrays = (ask.names[w], seen[ask.words[w]], ask.context[a:b][first],
                               np.diff(np.append(first, b - a)).astype(np.int32),
                               *_halves(ask.code[a:b]), counts[a:b].astype(np.int32),
                               np.bincount(ask.ends[c:d] - a, minlength=b - a).astype(np.int32),
