@@ -280,28 +280,34 @@ class _Questions:
            frequent: np.ndarray) -> _Questions:
         starts = np.zeros(len(tokens), bool)
         starts[np.cumsum(length) - length] = True
-        later = np.flatnonzero(~starts)
+        # short numbers, and no array kept longer than needed: a task holds all of this at once
+        later = np.flatnonzero(~starts).astype(np.int32)
         pairs, pair = np.unique(tokens[later - 1].astype(np.uint64) << np.uint64(32) | tokens[later],
                                 return_inverse=True)
-        left, right = (pairs >> np.uint64(32)).astype(np.int64), (pairs & np.uint64(0xFFFFFFFF)).astype(np.int64)
+        left, right = (pairs >> np.uint64(32)).astype(np.int32), (pairs & np.uint64(0xFFFFFFFF)).astype(np.int32)
+        del pairs
         codes = _codes(known, frequent)
         part = np.where(codes[left] < SPLIT, known[right] % np.uint64(CLASSES), np.uint64(0))
         context, code = codes[left] * np.uint64(CLASSES) + part, codes[right]
-        shard = (mix(context) % np.uint64(shards)).astype(np.int64)
+        del part, right
+        shard = (mix(context) % np.uint64(shards)).astype(np.int32)
         order = np.lexsort((code, context, shard))
-        place = np.empty(len(order), np.int64)
+        place = np.empty(len(order), np.int32)
         place[order] = np.arange(len(order))
         pair = place[pair]
+        context, code, shard, left = context[order], code[order], shard[order], left[order]
+        del order, place
         longer = ~starts[later - 1]
         third = later[longer]
         triples, triple = np.unique(pair[longer].astype(np.uint64) << np.uint64(32) | tokens[third - 2],
                                     return_inverse=True)
+        triple = triple.astype(np.int32)
         names = np.where(codes < CODEBOOK, codes, known)
         word_shard = (names % np.uint64(shards)).astype(np.int64)
         by_word = np.lexsort((names, word_shard))
-        return cls(by_word, word_shard[by_word], names[by_word], later, pair, context[order], code[order], shard[order],
-                   left[order], third, triple, (triples >> np.uint64(32)).astype(np.int64),
-                   codes[(triples & np.uint64(0xFFFFFFFF)).astype(np.int64)])
+        return cls(by_word, word_shard[by_word], names[by_word], later, pair, context, code, shard,
+                   left, third, triple, (triples >> np.uint64(32)).astype(np.int32),
+                   codes[(triples & np.uint64(0xFFFFFFFF)).astype(np.int32)])
 
 
 def _halves(codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
