@@ -178,6 +178,18 @@ def near_duplicate_groups(docs: DataFrame, size: int = 5, percent: int = 80,
     The ids of classes that may have a partner are broadcast up to
     ``broadcast_rows`` of 8 bytes each, and joined by a shuffle beyond.
     """
+    return (_grouped_rows(docs, size, percent, id_column, text_column, broadcast_rows)
+            .select(F.col("id").alias("doc_id"), F.col("n").alias("n_shingles"),
+                    F.when(F.col("n") > 0, F.col("first.id")).otherwise(F.col("id")).alias("component_id")))
+
+
+def _grouped_rows(docs: DataFrame, size: int, percent: int, id_column: str = "doc_id", text_column: str = "text",
+                  broadcast_rows: int = 2_000_000) -> DataFrame:
+    """Each row's ``id``, hash of its text (``mark``), n-grams (``n``) and the ``first`` row of its group.
+
+    ``first`` has the smallest id; rows without an id come last, and rows that repeat
+    it are told apart by ``mark``.  Rows without n-grams have none.
+    """
     ids = docs.schema[id_column].dataType.simpleString()
     # rows are found again by id and text, as an id may be NULL or repeated
     docs = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"),
@@ -233,23 +245,23 @@ def near_duplicate_groups(docs: DataFrame, size: int = 5, percent: int = 80,
              .applyInArrow(_verify(percent), "a long, b long"))
     groups = components(stored(links, "gram-links"))
 
-    labelled = (described.select("id", "n", "class")
+    labelled = (described.select("id", "mark", "n", "class")
                 .join(groups.withColumnRenamed("node", "class"), "class", "left")
                 .withColumn("component", F.coalesce("component", "class")))
-    names = (labelled.where("n > 0").groupBy("component").agg(F.min("id").alias("name")))
-    return (labelled.join(names, "component", "left")
-            .select(F.col("id").alias("doc_id"), F.col("n").alias("n_shingles"),
-                    F.when(F.col("n") > 0, F.col("name")).otherwise(F.col("id")).alias("component_id")))
+    names = (labelled.where("n > 0").groupBy("component")
+             .agg(F.min(F.struct(F.col("id").isNull().alias("unnamed"), "id", "mark")).alias("first")))
+    return labelled.join(names, "component", "left").select("id", "mark", "n", "first")
 
 
 def keep_one_of_each_group(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
     """``docs`` without near duplicates: of each group the document with the smallest id stays.
 
-    Rows that repeat both id and text count as one document and stay once.
-    Documents without an id or without text stay unless a document with an id is
-    in their group.
+    Rows that repeat both id and text count as one document and stay once.  Of
+    different texts with the same id, or without any, one stays in each group; a
+    document with an id goes before those without.  Texts without words all stay.
     """
-    groups = near_duplicate_groups(docs, size, percent)
-    first = (groups.where("doc_id <=> component_id").select(F.col("doc_id").alias("_first")).distinct())
-    rows = docs.join(first, docs["doc_id"].eqNullSafe(F.col("_first"))).drop("_first")
-    return rows.dropDuplicates(["doc_id", "text"])
+    rows = _grouped_rows(docs, size, percent)
+    kept = (rows.where("n = 0 or (id <=> first.id and mark = first.mark)")
+            .select(F.col("id").alias("_id"), F.col("mark").alias("_mark")).distinct())
+    return (docs.join(kept, docs["doc_id"].eqNullSafe(F.col("_id")) & (F.xxhash64(docs["text"]) == F.col("_mark")))
+            .drop("_id", "_mark").dropDuplicates(["doc_id", "text"]))

@@ -87,6 +87,17 @@ def test_near_duplicate_groups_match_all_pairs(spark, odd_texts, monkeypatch, si
     assert rows(out, "doc_id", "n_shingles", "component_id") == expected
 
 
+def test_one_of_each_group_stays_without_or_with_repeated_ids(spark):
+    words = prose(70, 60)
+    copies = [words, words + " one", words + " two", words + " three"]
+    texts = [*copies, prose(71, 60), prose(72, 60), "", None]
+    docs = table(spark, texts, ids=[5, None, 5, 9, None, 5, None, 5])
+    kept = {(r.doc_id, r.text) for r in ngram_join.keep_one_of_each_group(docs).collect()}
+    first = kept & {(5, copies[0]), (5, copies[2])}
+    assert len(first) == 1
+    assert kept - first == {(None, texts[4]), (5, texts[5]), (None, ""), (5, None)}
+
+
 def test_suffix_search_matches_every_window(spark, odd_texts, monkeypatch):
     items = [prose(50, 40), prose(51, 20), "tiny item", "", None, prose(50, 40)]
     bench = spark.createDataFrame([(str(k), t) for k, t in enumerate(items)], "item_id string, text string")
