@@ -11,7 +11,6 @@ import datetime as dt
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -57,5 +56,7 @@ def repurchase_chance(past: DataFrame, day: dt.date, horizon: int = 60) -> DataF
     if outcomes[0] == outcomes[1]:
         return now.select("user_id", F.pow(F.lit(0.5), 1 + F.col("purchase_days") / 30).alias("probability"))
     model = LogisticRegression(labelCol="bought_again", regParam=0.01).fit(vectors.transform(known))
-    scored = model.transform(vectors.transform(now))
-    return scored.select("user_id", vector_to_array("probability")[1].alias("probability"))
+    # As a column: the fitted model object holds the session, which cannot be
+    # sent to tasks once the session has observed counts of any query.
+    margin = sum((F.lit(float(w)) * F.col(c) for w, c in zip(model.coefficients, FEATURES)), F.lit(model.intercept))
+    return now.select("user_id", (1 / (1 + F.exp(-margin))).alias("probability"))

@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from cartwheel.operators import accounts, events, graph, repurchase
@@ -80,6 +81,17 @@ def test_chance_without_anything_to_learn_from(spark):
     assert (row.user_id, row.probability) == ("1", pytest.approx(0.25))
 
 
+def test_chance_in_a_session_that_has_observed_counts(spark):
+    seen = Observation("rows")
+    spark.range(3).observe(seen, F.count(F.lit(1)).alias("n")).collect()
+    assert seen.get == {"n": 3}
+    # every second customer comes back after a month
+    rows = [(str(u), 1, dt.date(2020, month, 1 + u % 20)) for u in range(40) for month in ((1, 2) if u % 2 else (1,))]
+    facts = spark.createDataFrame(rows, "user_id string, is_purchase long, event_date date")
+    chances = {r.user_id: r.probability for r in repurchase.repurchase_chance(facts, dt.date(2020, 2, 28), 30).collect()}
+    assert len(chances) == 40 and all(0 < p < 1 for p in chances.values())
+
+
 def small_shop(spark, root):
     rows = [event(1, 1, user=1, kind="purchase"), event(2, 2, user=2, kind="purchase"), event(3, 3, user=3),
             event(3, 4, user=None), event(4, 4, user=3, kind="refund", price=-1.0)]
