@@ -32,3 +32,11 @@ def test_sessions_are_made_without_a_join_of_events(spark):
     assert "Join" not in plan(found)
     # products seen in several hours count once
     assert [(r.session_id, r.event_count, r.unique_product_count) for r in found.collect()] == [("s", 8, 2)]
+
+
+def test_gaps_join_events_with_hours_only(spark):
+    facts = events.event_facts(events.clean_events(log(spark))).localCheckpoint()
+    found = sessions.event_gaps(facts)
+    assert plan(found).count("Join") == 1
+    assert sorted(r.seconds_since_previous for r in found.where("seconds_since_previous is not null").collect()) == [
+        1500] * 4 + [3000] * 3
