@@ -1,10 +1,12 @@
 """Event measures by category, brand and customer segment in every combination, with subtotals.
 
-Counts and money add up, so they are summed once for each combination of the three
-fields and then for its subtotals.  Distinct users, products and sessions don't: each
-kind is first reduced to its distinct (fields, id) rows, and only these are sent
-to the eight groupings.  No event goes there, and no group meets in one task before
-it has been summed in parts.
+The fields are joined to the events once, and the rows summed per product, user and
+session are stored.  Counts and money add up, so they are summed once for each combination
+of the three fields and then for its subtotals.  Distinct users, products and sessions
+don't: all combinations in which an id occurs are gathered beside it, in one row, and
+laid out in the eight groupings after that.  So only ids and their combinations are
+shuffled, never the eightfold rows, and no group meets in one task before it has been
+summed in parts.
 """
 
 from __future__ import annotations
@@ -16,7 +18,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartwheel.operators.reports import event_measure_columns
-from cartwheel.operators.topics import product_user_wide
+from cartwheel.operators.topics import visits_wide
+from cartwheel.sources.tables import staged
 
 #: Flag of a grouping field, and the field.
 FIELDS = {"by_category": "product_category_lvl_1", "by_brand": "product_brand", "by_segment": "rfm_segment_inclusive"}
@@ -34,6 +37,15 @@ def _in_all_groupings(rows: DataFrame) -> DataFrame:
     return sent.withColumns({field: F.when(F.col(flag), F.col(field)) for flag, field in FIELDS.items()})
 
 
+def _distinct_ids(wide: DataFrame, column: str, name: str) -> DataFrame:
+    """Number of distinct non-NULL ids in every grouping."""
+    combined = wide.where(F.col(column).isNotNull()).groupBy(column).agg(
+        F.collect_set(F.struct(*FIELDS.values())).alias("_found"))
+    # all rows of an id are in one task by now, so removing repeats moves nothing
+    distinct = _in_all_groupings(combined.select(column, F.inline("_found"))).distinct()
+    return distinct.groupBy(*_KEYS).agg(F.count(F.lit(1)).alias(name))
+
+
 def event_measures_cube(facts: DataFrame, products: DataFrame, customers: DataFrame) -> DataFrame:
     """The thirteen event measures for each combination that occurs, and for all subtotals.
 
@@ -41,18 +53,10 @@ def event_measures_cube(facts: DataFrame, products: DataFrame, customers: DataFr
     by; in such a field NULL is a value of its own.
     """
     fields = list(FIELDS.values())
-    wide = product_user_wide(facts, products, customers)
+    wide = staged(visits_wide(facts, products, customers).drop("user_activity_status"), "visits")
     sums = wide.groupBy(*fields).agg(*[F.sum(c).alias(name) for c, name in _SUMS.items()])
     parts = [_in_all_groupings(sums).groupBy(*_KEYS).agg(*[F.sum(c).cast("long").alias(c) for c in _SUMS.values()])]
-
-    labels = wide.select("product_id", "user_id", *fields)
-    visits = facts.select("product_id", "user_id", "user_session").distinct()
-    same = visits["product_id"].eqNullSafe(labels["product_id"]) & visits["user_id"].eqNullSafe(labels["user_id"])
-    visits = visits.join(labels, same).select("user_session", *fields)
-    for column, name in _IDS.items():
-        rows = (visits if column == "user_session" else labels).select(*fields, column).where(F.col(column).isNotNull())
-        distinct = _in_all_groupings(rows.distinct()).distinct()
-        parts.append(distinct.groupBy(*_KEYS).agg(F.count(F.lit(1)).alias(name)))
+    parts += [_distinct_ids(wide, column, name) for column, name in _IDS.items()]
 
     # a union keeps NULL fields together, which a join on them would not
     merged = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)

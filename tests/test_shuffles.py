@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from cartwheel.operators import events, sessions
+from cartwheel.operators import cube, events, sessions
 from cartwheel.sources import tables
 
 
@@ -40,3 +40,17 @@ def test_gaps_join_events_with_hours_only(spark):
     assert plan(found).count("Join") == 1
     assert sorted(r.seconds_since_previous for r in found.where("seconds_since_previous is not null").collect()) == [
         1500] * 4 + [3000] * 3
+
+
+def test_cube_joins_the_events_once_and_shuffles_no_eightfold_rows(spark):
+    facts = events.event_facts(events.clean_events(log(spark))).localCheckpoint()
+    products = spark.createDataFrame([("0", "x", "c"), ("1", "y", "c")], "product_id string, brand string, category_lvl_1 string")
+    customers = spark.createDataFrame([("1", "active", "Loyal")],
+                                      "user_id string, activity_status string, rfm_segment_inclusive string")
+    found = cube.event_measures_cube(facts, products, customers)
+    assert "Join" not in plan(found)
+    # one for the sums, two for each kind of id, one for the whole
+    assert plan(found).count(" Exchange ") == 8
+    total = found.where("not by_category and not by_brand and not by_segment").first()
+    assert (total.unique_users, total.unique_products, total.unique_sessions) == (1, 2, 1)
+    assert found.count() == 12
