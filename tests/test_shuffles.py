@@ -54,3 +54,23 @@ def test_cube_joins_the_events_once_and_shuffles_no_eightfold_rows(spark):
     total = found.where("not by_category and not by_brand and not by_segment").first()
     assert (total.unique_users, total.unique_products, total.unique_sessions) == (1, 2, 1)
     assert found.count() == 12
+
+
+def test_sessions_move_once_after_their_hours_are_summed(spark):
+    start = dt.datetime(2020, 3, 1, 10, tzinfo=dt.timezone.utc)
+    # the second raw id is what the later split of the first one is called
+    rows = [(start, "view", 1, 1, "c", "x", 5.0, 1, "s"), (start + dt.timedelta(hours=3), "view", 2, 1, "c", "x", 5.0, 1, "s"),
+            (start, "view", 3, 1, "c", "x", 5.0, 2, "s_timeout_1")]
+    facts = events.event_facts(events.clean_events(spark.createDataFrame(rows, tables.RAW_EVENT_SCHEMA))).localCheckpoint()
+    found = sessions.sessionize(facts)
+    assert plan(found).count(" Exchange ") == 2
+    assert {(r.session_id, r.event_count, r.unique_product_count, r.user_id) for r in found.collect()} == {
+        ("s", 1, 1, "1"), ("s_timeout_1", 2, 2, "2")}
+
+
+def test_unread_attributes_are_not_shuffled(spark):
+    raw = log(spark)
+    dealt = events.clean_events(raw, columns=["price"])
+    shuffled = plan(dealt).split(" Exchange ")[1].split("Scan")[0]
+    assert "category" not in shuffled and "brand" not in shuffled
+    assert sorted(dealt.collect()) == sorted(events.clean_events(raw).select(*dealt.columns).collect())
