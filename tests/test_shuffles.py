@@ -6,6 +6,7 @@ import datetime as dt
 
 from cartwheel.operators import cube, events, sessions
 from cartwheel.sources import tables
+from cartwheel.streaming import tables as stream_tables
 
 
 def log(spark):
@@ -74,3 +75,13 @@ def test_unread_attributes_are_not_shuffled(spark):
     shuffled = plan(dealt).split(" Exchange ")[1].split("Scan")[0]
     assert "category" not in shuffled and "brand" not in shuffled
     assert sorted(dealt.collect()) == sorted(events.clean_events(raw).select(*dealt.columns).collect())
+
+
+def test_streamed_events_are_shuffled_once(spark, tmp_path):
+    raw, state = log(spark), str(tmp_path / "state")
+    assert plan(events.dedupe_days(raw)).count(" Exchange ") == 1
+    for batch in (0, 1):
+        stream_tables.merge_clean_batch(spark, raw, state, batch)
+        view = stream_tables.clean_events_view(spark, state)
+        assert " Exchange " not in plan(view)
+        assert sorted(view.collect()) == sorted(events.clean_events(raw).collect())
