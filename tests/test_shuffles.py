@@ -85,3 +85,13 @@ def test_streamed_events_are_shuffled_once(spark, tmp_path):
         view = stream_tables.clean_events_view(spark, state)
         assert " Exchange " not in plan(view)
         assert sorted(view.collect()) == sorted(events.clean_events(raw).collect())
+
+
+def test_facts_by_day_are_written_without_another_shuffle(spark, tmp_path):
+    raw = log(spark)
+    dealt = events.event_facts(events.clean_events(raw, by_day=True))
+    assert plan(tables._by_day_ranges(dealt, "event_date", ["event_time"], together=True)).count(" Exchange ") == 1
+    path = str(tmp_path / "facts")
+    tables.write_partitioned(dealt, path, "event_date", ["event_time"], together=True)
+    stored = spark.read.parquet(path).select(*events.FACT_COLUMNS)
+    assert sorted(stored.collect()) == sorted(events.event_facts(events.clean_events(raw)).collect())
