@@ -95,3 +95,13 @@ def test_facts_by_day_are_written_without_another_shuffle(spark, tmp_path):
     tables.write_partitioned(dealt, path, "event_date", ["event_time"], together=True)
     stored = spark.read.parquet(path).select(*events.FACT_COLUMNS)
     assert sorted(stored.collect()) == sorted(events.event_facts(events.clean_events(raw)).collect())
+
+
+def test_stored_days_are_replaced_without_another_copy(spark, tmp_path, monkeypatch):
+    rows = spark.createDataFrame([(1, "a"), (2, "b"), (3, "c")], "part int, value string")
+    path = str(tmp_path / "table")
+    tables.create_parts(rows, path, "part")
+    new = tables.staged(rows.where("part < 3").selectExpr("part", "upper(value) value").where("part != 2"), "new")
+    monkeypatch.setattr(tables, "staged", None)
+    tables.replace_parts(new, path, "part", [1, 2], together=True)
+    assert sorted((r.part, r.value) for r in spark.read.parquet(path).collect()) == [(1, "A"), (3, "c")]
