@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from cartwheel.operators import cube, events, sessions
+from cartwheel.operators import cube, events, sessions, topics
 from cartwheel.sources import tables
 from cartwheel.streaming import tables as stream_tables
 
@@ -105,3 +105,18 @@ def test_stored_days_are_replaced_without_another_copy(spark, tmp_path, monkeypa
     monkeypatch.setattr(tables, "staged", None)
     tables.replace_parts(new, path, "part", [1, 2], together=True)
     assert sorted((r.part, r.value) for r in spark.read.parquet(path).collect()) == [(1, "A"), (3, "c")]
+
+
+def test_wide_events_move_without_ids_and_flags(spark):
+    facts = events.event_facts(events.clean_events(log(spark))).localCheckpoint()
+    products = spark.createDataFrame([("0", "x", "c")], "product_id string, brand string, category_lvl_1 string")
+    customers = spark.createDataFrame([("1", "active", "Loyal")],
+                                      "user_id string, activity_status string, rfm_segment_inclusive string")
+    wide = topics.events_wide(facts, products, customers)
+    below = plan(wide).split("Join", 1)[1]
+    assert "md5" in plan(wide) and not any(f"{c}#" in step for c in ("event_id", "revenue", "is_view")
+                                           for step in below.splitlines() if "Project" in step)
+    same = ["event_id", "event_date", "event_type", "user_id", "price", "revenue", "is_purchase", "is_cart_add", "is_view"]
+    assert sorted(wide.select(*same).collect()) == sorted(facts.select(*same).collect())
+    assert {(r.product_id, r.product_brand, r.rfm_segment_inclusive) for r in wide.collect()} == {
+        ("0", "x", "Loyal"), ("1", None, "Loyal")}
