@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark.sql import functions as F
+
 from cartwheel.operators import cube, events, sessions, topics
 from cartwheel.sources import tables
 from cartwheel.streaming import tables as stream_tables
@@ -120,3 +122,25 @@ def test_wide_events_move_without_ids_and_flags(spark):
     assert sorted(wide.select(*same).collect()) == sorted(facts.select(*same).collect())
     assert {(r.product_id, r.product_brand, r.rfm_segment_inclusive) for r in wide.collect()} == {
         ("0", "x", "Loyal"), ("1", None, "Loyal")}
+
+
+def test_products_of_a_session_in_one_hour_are_not_laid_out(spark):
+    start = dt.datetime(2020, 3, 1, 10, tzinfo=dt.timezone.utc)
+    # the second session goes on in the next hour
+    rows = [(start + dt.timedelta(minutes=minute), "view", product, 1, "c", "x", 5.0, 1, session)
+            for session, minute, product in [("a", 1, 1), ("a", 2, 2), ("a", 3, 3), ("b", 50, 1), ("b", 51, 2), ("b", 65, 2)]]
+    facts = events.event_facts(events.clean_events(spark.createDataFrame(rows, tables.RAW_EVENT_SCHEMA))).localCheckpoint()
+    buckets = sessions.dealt_by_root(sessions.bucket_totals(facts)).withColumn("session_id", F.col("user_session"))
+    assert sorted(sessions.product_rows(buckets).select("session_id", "product_id").collect(), key=str) == [
+        ("a", None), ("b", "1"), ("b", "2"), ("b", "2")]
+    assert {(r.session_id, r.event_count, r.unique_product_count) for r in sessions.sessionize(facts).collect()} == {
+        ("a", 3, 3), ("b", 3, 2)}
+
+
+def test_a_list_of_products_above_sparks_byte_limit_moves_no_events(spark):
+    raw, limit = log(spark), spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "1")
+    try:
+        assert plan(events.clean_events(raw)).count(" Exchange ") == 1
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
