@@ -7,6 +7,7 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from cartwheel.operators import cube, events, sessions, topics
+from cartwheel.plans import jobs
 from cartwheel.sources import tables
 from cartwheel.streaming import tables as stream_tables
 
@@ -144,3 +145,9 @@ def test_a_list_of_products_above_sparks_byte_limit_moves_no_events(spark):
         assert plan(events.clean_events(raw)).count(" Exchange ") == 1
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+
+
+def test_session_labels_store_no_facts(spark, tmp_path, monkeypatch):
+    log(spark).write.parquet(str(tmp_path / "raw_events.parquet"))
+    monkeypatch.setattr(jobs, "stored", None)
+    assert [r.session_id for r in jobs.session_labels(spark, str(tmp_path)).collect()] == ["s"]
