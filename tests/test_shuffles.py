@@ -151,3 +151,11 @@ def test_session_labels_store_no_facts(spark, tmp_path, monkeypatch):
     log(spark).write.parquet(str(tmp_path / "raw_events.parquet"))
     monkeypatch.setattr(jobs, "stored", None)
     assert [r.session_id for r in jobs.session_labels(spark, str(tmp_path)).collect()] == ["s"]
+
+
+def test_purchase_history_stores_sessions_only(spark, tmp_path, monkeypatch):
+    log(spark).write.parquet(str(tmp_path / "raw_events.parquet"))
+    names, store = [], jobs.stored
+    monkeypatch.setattr(jobs, "stored", lambda s, df, name: names.append(name) or store(s, df, name))
+    assert jobs.purchase_history_group(spark, str(tmp_path)).count() == 1
+    assert names == ["sessions"]
