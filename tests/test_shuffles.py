@@ -159,3 +159,12 @@ def test_purchase_history_stores_sessions_only(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(jobs, "stored", lambda s, df, name: names.append(name) or store(s, df, name))
     assert jobs.purchase_history_group(spark, str(tmp_path)).count() == 1
     assert names == ["sessions"]
+
+
+def test_quality_report_cleans_the_log_once(spark, tmp_path, monkeypatch):
+    log(spark).write.parquet(str(tmp_path / "raw_events.parquet"))
+    cleaned, clean = [], events.clean_events
+    monkeypatch.setattr(events, "clean_events", lambda *a, **b: cleaned.append(1) or clean(*a, **b))
+    report = jobs.quality_report(spark, str(tmp_path))
+    assert len(cleaned) == 1
+    assert all(r.passed for r in report.where("table_name in ('clean_events', 'event_facts')").collect())
